@@ -53,8 +53,6 @@ def month_start(col: Column | str) -> Column:
 
 
 def fractional_days(later: str, earlier: str) -> Column:
-    """(later - earlier) in days, with sub-second precision."""
-    seconds = F.unix_micros(F.col(later).cast("timestamp")) - F.unix_micros(
-        F.col(earlier).cast("timestamp")
-    )
-    return seconds / F.lit(86_400_000_000.0)
+    """(later - earlier) in days, with microsecond precision (zone-less)."""
+    micros = F.timestamp_diff("MICROSECOND", F.col(earlier), F.col(later))
+    return micros / F.lit(86_400_000_000.0)

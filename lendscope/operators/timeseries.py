@@ -57,9 +57,16 @@ def trailing_sums(
     trailing ``n``-day range. Days with nothing in range stay NULL (a sum of
     NULLs is NULL), and the window never reaches before the calendar start.
     """
-    keys = [date_col, *partition_by]
-    joined = days.join(
-        daily.withColumnRenamed(day_key, date_col), on=keys, how="left"
+    d = days.alias("d")
+    t = daily.alias("t")
+    cond = F.col(f"d.{date_col}") == F.col(f"t.{day_key}")
+    for k in partition_by:
+        # NULL is a group of its own: match it null-safely.
+        cond = cond & F.col(f"d.{k}").eqNullSafe(F.col(f"t.{k}"))
+    joined = d.join(t, cond, "left").select(
+        *[F.col(f"d.{k}").alias(k) for k in partition_by],
+        F.col(f"d.{date_col}").alias(date_col),
+        *[F.col(f"t.{m}").alias(m) for m in measures],
     )
     w = (
         Window.partitionBy(*partition_by).orderBy(date_col)

@@ -1,0 +1,15 @@
+-- Country volume report per year Y, funded from Y-01-01 00:00 to Y-12-31 00:00 inclusive.
+WITH f AS (
+    SELECT CAST(year(funded_date) AS INTEGER) AS year, country, funded_amount
+    FROM loans
+    WHERE status = 'funded' AND funded_date IS NOT NULL
+      AND funded_date <= make_timestamp(year(funded_date), 12, 31, 0, 0, 0)
+), g AS (
+    SELECT year, country, CAST(sum(funded_amount) AS BIGINT) AS funded_amount, count(*) AS total,
+           avg(funded_amount) AS average
+    FROM f GROUP BY year, country
+), t AS (SELECT year, sum(funded_amount) AS fa, sum(total) AS tt FROM g GROUP BY year)
+SELECT g.year, country, funded_amount, total, CAST(average AS DOUBLE) AS average,
+       CASE WHEN t.fa = 0 THEN NULL ELSE funded_amount / CAST(t.fa AS DOUBLE) END AS percent_of_funded_amount,
+       CASE WHEN t.tt = 0 THEN NULL ELSE total / CAST(t.tt AS DOUBLE) END AS percent_of_total
+FROM g JOIN t ON g.year = t.year

@@ -1,0 +1,16 @@
+-- Partner volume report per year Y (funded Y-01-01 00:00 to Y-12-31 00:00), totals after the partner join.
+WITH f AS (
+    SELECT CAST(year(l.funded_date) AS INTEGER) AS year, p.id AS partner_id, p.name AS partner_name,
+           l.country, l.funded_amount
+    FROM loans l JOIN partners p ON p.id = l.partner_id
+    WHERE l.status = 'funded' AND l.funded_date IS NOT NULL
+      AND l.funded_date <= make_timestamp(year(l.funded_date), 12, 31, 0, 0, 0)
+), g AS (
+    SELECT year, partner_id, partner_name, country, CAST(sum(funded_amount) AS BIGINT) AS funded_amount,
+           count(*) AS number_funded, avg(funded_amount) AS average
+    FROM f GROUP BY year, partner_id, partner_name, country
+), t AS (SELECT year, sum(funded_amount) AS fa, sum(number_funded) AS tn FROM g GROUP BY year)
+SELECT g.year, partner_id, partner_name, country, funded_amount, number_funded, CAST(average AS DOUBLE) AS average,
+       CASE WHEN t.fa = 0 THEN NULL ELSE funded_amount / CAST(t.fa AS DOUBLE) END AS percent_of_funded_amount,
+       CASE WHEN t.tn = 0 THEN NULL ELSE number_funded / CAST(t.tn AS DOUBLE) END AS percent_of_number_funded
+FROM g JOIN t ON g.year = t.year
