@@ -73,26 +73,40 @@ def loan_load_rows(
     return rows.where((F.col("id") >= lo) & (hi.isNull() | (F.col("id") <= hi)))
 
 
-def latest_page_records(pages: DataFrame, require_country: bool = True) -> DataFrame:
-    """One loan row per id: the record from the latest fetched page, ties to
-    the higher page id, then to the later element of the page.
-
-    ``max_by`` is an aggregate with a partial step per partition, so an id
-    copied into many pages never gathers its copies in one task.
-    """
+def page_record_versions(pages: DataFrame, require_country: bool = True) -> DataFrame:
+    """Per loan id in ``pages``, its newest record there, with the order key
+    ``_order = (fetched_at, page_id, pos)`` kept so that versions from
+    different sets of pages can be resolved later with the same rule."""
     records = P.loan_records(P.parse_loan_pages(pages))
     if require_country:
         records = records.where(F.col("has_country"))
     rows = P.project_loans(records, F.struct("fetched_at", "page_id", "pos").alias("_order"))
+    return resolve_latest(rows.where(F.col("id").isNotNull()), keep_order=True)
+
+
+def resolve_latest(versions: DataFrame, keep_order: bool = False) -> DataFrame:
+    """One loan row per id from ``(loan columns, _order)`` rows: the row with
+    the greatest ``_order`` (latest fetch, then higher page id, then later
+    element of the page).
+
+    ``max_by`` is an aggregate with a partial step per partition, so an id
+    copied into many pages never gathers its copies in one task.
+    """
     rest = LOAN_COLUMNS[1:]
+    kept = [*rest, "_order"] if keep_order else rest
     return (
-        rows.where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.max_by(F.struct(*rest), "_order").alias("_w"))
-        .select("id", *[F.col(f"_w.{c}").alias(c) for c in rest])
+        versions.groupBy("id")
+        .agg(F.max_by(F.struct(*rest, "_order"), "_order").alias("_w"))
+        .select("id", *[F.col(f"_w.{c}").alias(c) for c in kept])
     )
 
 
+def latest_page_records(pages: DataFrame, require_country: bool = True) -> DataFrame:
+    """One loan row per id: the record from the latest fetched page, ties to
+    the higher page id, then to the later element of the page."""
+    return page_record_versions(pages, require_country).select(*LOAN_COLUMNS)
+
+
 def backfill_rows(pages: DataFrame, stored_loans: DataFrame) -> DataFrame:
     """Newest page record of every id that is not stored yet."""
     return latest_page_records(pages).join(

@@ -47,8 +47,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     Uses the cluster's ``spark.checkpoint.dir`` (or a checkpoint folder set on
-    the context). Only when neither is set -- a local run or a test -- does it
-    make a fresh local folder and register it as the checkpoint folder.
+    the context). Only a local-mode session with neither set gets a fresh
+    local folder, registered as its checkpoint folder; on a cluster a missing
+    setting is an error, since a machine-local folder is not shared.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
@@ -57,8 +58,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="lendscope-")
-    spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
     return local
 

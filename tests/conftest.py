@@ -20,10 +20,8 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     # Tests run locally, where no shared checkpoint folder is configured.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        local = tempfile.mkdtemp(prefix="lendscope-test-")
-        session.conf.set("spark.checkpoint.dir", local)
-        session.sparkContext.setCheckpointDir(local)
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lendscope-test-"))
     yield session
     session.stop()
 
