@@ -15,7 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.plans import loads, reports
+from lendscope.plans import loads, refresh, reports
 from lendscope.schemas import LOAN_COLUMNS, PARTNER_COLUMNS
 from lendscope.session import new_work_dir
 from lendscope.sinks.append import LoadError, append_checked, assert_keys, stage
@@ -229,3 +229,24 @@ def export_reports_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in counts[1:]:
         result = result.unionByName(c)
     return result
+
+
+def monthly_active_lenders_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the monthly active lenders report, load the snapshot's links,
+    then refresh the stored report for the months the new links touch.
+
+    Returns the refreshed report as written.
+    """
+    work = new_work_dir(spark, "refresh-monthly-active")
+    loans = read_table(spark, data_dir, "loans")
+    base = table_path(data_dir, "loan_lenders")
+    stored_report = stage(
+        reports.monthly_active_lenders(loans, read_table(spark, data_dir, "loan_lenders")), f"{work}/report"
+    )
+    added = run_link_load(
+        read_table(spark, data_dir, "lender_snapshot"), [base], f"{work}/loan_lenders", work
+    )
+    links = read_paths(spark, [base, f"{work}/loan_lenders"])
+    months = stage(refresh.affected_months(added, loans), f"{work}/affected_months")
+    refreshed = refresh.refresh_monthly_active(stored_report, loans, links, months)
+    return stage(refreshed, f"{work}/report_refreshed").orderBy("month")
