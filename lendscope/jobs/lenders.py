@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendscope.plans import lenders
+from lendscope.plans import communities, lenders
+from lendscope.session import checkpoint_root
 from lendscope.sources.tables import read_table
 
 
@@ -60,3 +61,9 @@ def lender_two_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def co_lending_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return lenders.co_lending_pairs(read_table(spark, data_dir, "loan_lenders"))
+
+
+def lender_loan_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lender communities through shared loans (connected components)."""
+    checkpoint_root(spark)
+    return communities.lender_components(read_table(spark, data_dir, "loan_lenders"))
