@@ -18,7 +18,7 @@ from lendscope.functions.dates import (
 from lendscope.operators.keys import join_on_keys
 from lendscope.operators.quantiles import exact_lower_percentiles
 from lendscope.operators.shares import share
-from lendscope.operators.timeseries import trailing_sums
+from lendscope.operators.timeseries import trailing_series
 
 
 def funded_trailing_by_country(
@@ -44,19 +44,12 @@ def funded_trailing_by_country(
             F.sum("funded_amount").alias("amount_funded"),
         )
     )
-    start_day = day(start)
-    days = (
-        daily.groupBy("country")
-        .agg(F.max("funded_on").alias("end"))
-        .where(F.col("end") >= start_day)
-        .select("country", F.explode(F.sequence(start_day, F.col("end"), F.expr("interval 1 day"))).alias("date"))
-    )
-    return trailing_sums(
-        days,
+    return trailing_series(
         daily,
         "funded_on",
         ["number_funded", "amount_funded"],
         window_days,
+        start,
         partition_by=["country"],
     ).select("country", "date", "number_funded", "amount_funded").orderBy(
         F.asc_nulls_last("country"), "date"

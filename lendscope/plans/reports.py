@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lendscope.functions.dates import CALENDAR_START, FUNDED, FUNDED_DATE_CUTOFF, is_funded, ts
 from lendscope.operators.lending import dated_links, funded_loans
 from lendscope.operators.shares import with_shares
-from lendscope.operators.timeseries import calendar, latest, trailing_sums
+from lendscope.operators.timeseries import calendar, latest, trailing_series
 
 PERIOD_START = "2016-01-01 00:00:00"
 # Closed upper bound compared as a timestamp: most of 31 December is outside.
@@ -44,10 +44,9 @@ def funded_loans_trailing(
     """For each day from ``start`` to the last funded day, the loans and amount
     funded in the trailing ``window_days`` days (NULL when none), sorted by day."""
     daily = daily_funded(loans, status, cutoff)
-    days = calendar(latest(daily, "funded_on"), start)
-    return trailing_sums(
-        days, daily, "funded_on", ["number_funded", "amount_funded"], window_days
-    ).orderBy("date")
+    return trailing_series(daily, "funded_on", ["number_funded", "amount_funded"], window_days, start).orderBy(
+        "date"
+    )
 
 
 def lender_first_funded(
@@ -82,10 +81,7 @@ def new_lenders_trailing(
         .groupBy("first_loan_on")
         .agg(F.count(F.lit(1)).alias("new_lenders"))
     )
-    days = calendar(latest(daily, "first_loan_on"), start)
-    return trailing_sums(days, daily, "first_loan_on", ["new_lenders"], window_days).orderBy(
-        "date"
-    )
+    return trailing_series(daily, "first_loan_on", ["new_lenders"], window_days, start).orderBy("date")
 
 
 def monthly_active_lenders(

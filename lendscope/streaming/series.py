@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lendscope.functions.dates import CALENDAR_START, FUNDED, FUNDED_DATE_CUTOFF, funded_on, is_funded
-from lendscope.operators.timeseries import calendar, latest, trailing_sums
+from lendscope.operators.timeseries import calendar, latest, trailing_series
 from lendscope.sources import pages as P
 from lendscope.streaming.ingest import run_batches
 from lendscope.streaming.logs import BATCH, init_log, read_log, write_batch
@@ -99,8 +99,7 @@ def funded_trailing_series(
 ) -> DataFrame:
     """The trailing funded series from the daily log (as ``funded_loans_trailing``)."""
     daily = read_daily_funded(spark, log)
-    days = calendar(latest(daily, "funded_on"), start)
-    return trailing_sums(days, daily, "funded_on", ["number_funded", "amount_funded"], window_days).orderBy(
+    return trailing_series(daily, "funded_on", ["number_funded", "amount_funded"], window_days, start).orderBy(
         "date"
     )
 
@@ -216,8 +215,7 @@ def new_lenders_series(
     """The trailing new-lender series from the first-loan log (as ``new_lenders_trailing``)."""
     first = read_log(spark, log, FIRST_LOANS).groupBy("lender_id").agg(F.min("first_loan_on").alias("first_loan_on"))
     daily = first.groupBy("first_loan_on").agg(F.count(F.lit(1)).alias("new_lenders"))
-    days = calendar(latest(daily, "first_loan_on"), start)
-    return trailing_sums(days, daily, "first_loan_on", ["new_lenders"], window_days).orderBy("date")
+    return trailing_series(daily, "first_loan_on", ["new_lenders"], window_days, start).orderBy("date")
 
 
 # ------------------------------------------------- event-time daily counts
