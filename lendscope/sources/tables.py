@@ -23,10 +23,13 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table (``<data_dir>/<name>.parquet``, file or folder).
 
-    Column pruning and filters in later steps reach the Parquet scan, so a
-    report that reads two columns of ``loans`` never reads ``api_response``.
+    The table's declared schema is given to the reader, so no job runs to
+    infer it from file footers, and a file with a drifted schema fails at
+    the scan instead of silently changing types downstream. Column pruning
+    and filters in later steps reach the Parquet scan, so a report that
+    reads two columns of ``loans`` never reads ``api_response``.
     """
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.schema(STORED[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
