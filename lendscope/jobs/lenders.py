@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendscope.plans import communities, lenders
+from lendscope.plans import communities, lenders, similarity
 from lendscope.session import checkpoint_root
 from lendscope.sources.tables import read_table
 
@@ -67,3 +67,8 @@ def lender_loan_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lender communities through shared loans (connected components)."""
     checkpoint_root(spark)
     return communities.lender_components(read_table(spark, data_dir, "loan_lenders"))
+
+
+def lender_similarity_minhash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of lenders whose loan sets overlap strongly (Jaccard >= 0.5)."""
+    return similarity.lender_similarity(read_table(spark, data_dir, "loan_lenders"))
