@@ -3,7 +3,7 @@
 The package turns saved API responses into typed tables of loans, lending
 partners and loan-lender links, and reports on them: trailing 28-day funding,
 new and active lenders, volume shares by country and partner, data-quality
-checks, lender behaviour, and a few models.
+checks, lender behaviour and estimates for very large tables.
 
 Layout:
 
@@ -14,9 +14,8 @@ Layout:
 * ``plans``     -- reports: pure functions from DataFrames to a DataFrame.
 * ``sinks``     -- appends with key checks, merges, CSV export.
 * ``streaming`` -- Structured Streaming versions of the loads and reports.
-* ``ml``        -- Spark ML models trained on the loans.
 * ``jobs``      -- each report or load bound to a data folder as
-  ``job(spark, data_dir) -> DataFrame``.
+  ``job(spark, data_dir) -> DataFrame``; ``python -m lendscope`` runs them.
 """
 
 __all__ = ["__version__"]
