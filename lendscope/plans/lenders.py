@@ -317,27 +317,69 @@ def lender_two_hop_reach(links: DataFrame) -> DataFrame:
     )
 
 
+def _most_popular_loans(edges: DataFrame, rounds: int) -> DataFrame:
+    """``(lender_id, loan_id)``: each lender's ``rounds`` most popular loans
+    (by lenders per loan, ties to the higher loan id).
+
+    One ``max`` aggregate per round, each combining map-side, so a lender
+    with a large share of all links never has its links ranked in one task.
+    """
+    picked = None
+    for _ in range(rounds):
+        rest = edges if picked is None else edges.join(picked, ["lender_id", "loan_id"], "left_anti")
+        best = rest.groupBy("lender_id").agg(F.max(F.struct("pop", "loan_id")).alias("_m")).select(
+            "lender_id", F.col("_m.loan_id").alias("loan_id")
+        )
+        picked = best if picked is None else picked.unionByName(best)
+    return picked
+
+
 def co_lending_pairs(links: DataFrame, min_shared: int = 5) -> DataFrame:
     """Unordered lender pairs (``lender_a < lender_b``) sharing at least
     ``min_shared`` distinct loans.
 
-    Only lenders with at least ``min_shared`` loans can qualify, so the self
-    join runs on that subset; pair counts are partially aggregated per task.
+    Prefix filtering keeps the self-join away from popular loans: order all
+    loans by popularity; when two lenders share ``min_shared`` loans, the
+    least popular of those has ``min_shared - 1`` more popular loans above it
+    in both lenders' lists, so it lies outside each lender's
+    ``min_shared - 1`` most popular loans. So candidate
+    pairs come only from those "prefix" links, and a loan on which a
+    third of all lenders meet -- the most popular loan of almost every one of
+    them -- produces no pairs at all. Candidates are then checked exactly:
+    the smaller lender's links are matched against the larger lender's.
+    Only lenders with at least ``min_shared`` loans take part.
     """
-    distinct_links = links.select("loan_id", "lender_id").distinct()
-    eligible = (
-        distinct_links.groupBy("lender_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= min_shared)
-        .select("lender_id")
+    edges = links.select("loan_id", "lender_id").where(
+        F.col("loan_id").isNotNull() & F.col("lender_id").isNotNull()
+    ).distinct()
+    sizes = edges.groupBy("lender_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_shared)
+    popularity = edges.groupBy("loan_id").agg(F.count(F.lit(1)).alias("pop"))
+    eligible = edges.join(sizes.select("lender_id"), "lender_id", "left_semi").join(popularity, "loan_id")
+    eligible = eligible.checkpoint()
+    prefix = eligible.join(
+        _most_popular_loans(eligible, min_shared - 1), ["lender_id", "loan_id"], "left_anti"
+    ).select("loan_id", "lender_id")
+    a, b = prefix.alias("a"), prefix.alias("b")
+    candidates = (
+        a.join(b, (F.col("a.loan_id") == F.col("b.loan_id")) & (F.col("a.lender_id") < F.col("b.lender_id")))
+        .select(F.col("a.lender_id").alias("lender_a"), F.col("b.lender_id").alias("lender_b"))
+        .distinct()
+        .join(sizes.select(F.col("lender_id").alias("lender_a"), F.col("n").alias("n_a")), "lender_a")
+        .join(sizes.select(F.col("lender_id").alias("lender_b"), F.col("n").alias("n_b")), "lender_b")
+    )
+    a_smaller = F.col("n_a") <= F.col("n_b")
+    oriented = candidates.select(
+        "lender_a",
+        "lender_b",
+        F.when(a_smaller, F.col("lender_a")).otherwise(F.col("lender_b")).alias("small"),
+        F.when(a_smaller, F.col("lender_b")).otherwise(F.col("lender_a")).alias("large"),
     )
-    kept = distinct_links.join(eligible, "lender_id", "left_semi")
-    a = kept.alias("a")
-    b = kept.alias("b")
+    links_of = eligible.select("loan_id", "lender_id")
     return (
-        a.join(b, (F.col("a.loan_id") == F.col("b.loan_id")) & (F.col("a.lender_id") < F.col("b.lender_id")))
-        .groupBy(F.col("a.lender_id").alias("lender_a"), F.col("b.lender_id").alias("lender_b"))
+        oriented.join(links_of.withColumnRenamed("lender_id", "small"), "small")
+        .join(links_of.withColumnRenamed("lender_id", "large"), ["large", "loan_id"], "left_semi")
+        .groupBy("lender_a", "lender_b")
         .agg(F.count(F.lit(1)).alias("shared"))
         .where(F.col("shared") >= min_shared)
         .orderBy("lender_a", "lender_b")
-    )
+    )
\ No newline at end of file
