@@ -12,9 +12,8 @@ rows.
 State sizes: the daily state has one row per calendar day; the join keeps
 every funded loan's day and every link (no watermark can bound it, since a
 link may precede its loan by any time); the dedup keeps one row per
-lender-month. On a cluster, use the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``) so that state lives on
-executor disk rather than the JVM heap.
+lender-month. The package's session settings select the RocksDB state
+store, so that state lives on executor disk rather than the JVM heap.
 """
 
 from __future__ import annotations
