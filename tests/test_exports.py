@@ -114,3 +114,11 @@ def test_stream_jobs_equal_batch_loads(spark, data_root):
     assert got == {tuple(r) for r in load_plans.latest_page_records(pages).select(*LOAN_COLUMNS).collect()}
     added, _ = load_plans.load_links(read_table(spark, d, "lender_snapshot"), read_table(spark, d, "loan_lenders"))
     assert {tuple(r) for r in streams.ingest_lender_snapshot_stream(spark, d).collect()} == {tuple(r) for r in added.collect()}
+
+
+def test_csv_fixture_line(spark):
+    # A made-up report row: a name with a comma and quotes, a tiny share.
+    df = spark.createDataFrame([("N/A, x \"y\"", 0.0000055)], "name string, share double")
+    out = tempfile.mkdtemp(prefix="csv-line-") + "/r"
+    write_report_csv(df, out)
+    assert _read_csv(out).splitlines() == ["name,share", '"N/A, x ""y""",0.00000550000000000000']
