@@ -2,8 +2,8 @@
 lenders, and 2016 volume by country and by partner.
 
 Each function takes DataFrames and returns a lazy DataFrame; nothing is
-collected. Constants of the original reports are parameters with the same
-defaults.
+collected. The calendar start, funded-date cutoff, status, window length
+and 2016 period are parameters, with the usual values as defaults.
 """
 
 from __future__ import annotations
