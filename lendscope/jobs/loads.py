@@ -232,21 +232,26 @@ def export_reports_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_active_lenders_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the monthly active lenders report, load the snapshot's links,
-    then refresh the stored report for the months the new links touch.
+    """Store the monthly active lenders report with its (month, lender) pairs,
+    load the snapshot's links, then refresh the stored report for the months
+    the new links touch.
 
-    Returns the refreshed report as written.
+    The pairs table is partitioned by month, so the refresh reads only the
+    affected months. Returns the refreshed report as written.
     """
     work = new_work_dir(spark, "refresh-monthly-active")
     loans = read_table(spark, data_dir, "loans")
     base = table_path(data_dir, "loan_lenders")
-    stored_report = stage(
-        reports.monthly_active_lenders(loans, read_table(spark, data_dir, "loan_lenders")), f"{work}/report"
-    )
+    links = read_table(spark, data_dir, "loan_lenders")
+    stored_report = stage(reports.monthly_active_lenders(loans, links), f"{work}/report")
+    refresh.lender_months(links, loans).write.partitionBy("month").parquet(f"{work}/lender_months")
     added = run_link_load(
         read_table(spark, data_dir, "lender_snapshot"), [base], f"{work}/loan_lenders", work
     )
-    links = read_paths(spark, [base, f"{work}/loan_lenders"])
-    months = stage(refresh.affected_months(added, loans), f"{work}/affected_months")
-    refreshed = refresh.refresh_monthly_active(stored_report, loans, links, months)
+    stored_pairs = spark.read.parquet(f"{work}/lender_months")
+    new_pairs = stage(
+        refresh.new_lender_months(refresh.lender_months(added, loans), stored_pairs), f"{work}/new_lender_months"
+    )
+    new_pairs.write.mode("append").partitionBy("month").parquet(f"{work}/lender_months")
+    refreshed = refresh.refresh_monthly_active(stored_report, new_pairs)
     return stage(refreshed, f"{work}/report_refreshed").orderBy("month")

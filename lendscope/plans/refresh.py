@@ -1,9 +1,11 @@
 """Refreshing a stored report after a load, touching only what changed.
 
-A link load adds pairs to some loans; only the months those loans were
-funded in can change their distinct-lender counts (the loans themselves and
-hence the calendar are unchanged). The refresh recounts just those months
-and keeps every other stored row as it is.
+Monthly active lenders is a count of distinct (month, lender) pairs. The
+report is kept beside a table of those pairs, partitioned by month. A link
+load adds pairs only for the months its loans were funded in, so a refresh
+reads just those months' partitions, keeps the added pairs that are new,
+appends them, and raises those months' counts by the number of new pairs.
+Other months, the rest of the pairs table and the link table are not read.
 """
 
 from __future__ import annotations
@@ -12,53 +14,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.dates import FUNDED, FUNDED_DATE_CUTOFF
-from lendscope.operators.lending import funded_loans
+from lendscope.operators.lending import dated_links
 
 
-def affected_months(
-    added_links: DataFrame, loans: DataFrame, status: str = FUNDED, cutoff: str = FUNDED_DATE_CUTOFF
+def lender_months(
+    links: DataFrame, loans: DataFrame, status: str = FUNDED, cutoff: str = FUNDED_DATE_CUTOFF
 ) -> DataFrame:
-    """Distinct month starts of the funded loans that gained links."""
-    funded = funded_loans(loans, status=status, cutoff=cutoff).where(F.col("funded_on").isNotNull())
+    """Distinct ``(month, lender_id)`` of links on funded, dated loans."""
     return (
-        funded.join(added_links.select(F.col("loan_id").alias("id")).distinct(), "id", "left_semi")
-        .select(F.trunc("funded_on", "month").alias("month"))
+        dated_links(links, loans, status=status, cutoff=cutoff)
+        .where(F.col("funded_on").isNotNull())
+        .select(F.trunc("funded_on", "month").alias("month"), "lender_id")
         .distinct()
     )
 
 
-def refresh_monthly_active(
-    stored_report: DataFrame,
-    loans: DataFrame,
-    links: DataFrame,
-    months: DataFrame,
-    status: str = FUNDED,
-    cutoff: str = FUNDED_DATE_CUTOFF,
-) -> DataFrame:
-    """``stored_report`` with ``active_lenders`` recounted for ``months``.
+def new_lender_months(added_pairs: DataFrame, stored_pairs: DataFrame) -> DataFrame:
+    """Added ``(month, lender_id)`` pairs not yet stored.
 
-    ``links`` is the whole link table after the load. Only loans funded in
-    the affected months are joined to it; the month list has at most one
-    row per calendar month, a bound that makes broadcasting it safe, so the
-    loan filter runs map-side. Rows of other months are carried over.
+    The stored pairs are first narrowed to the added months with a semi-join
+    on the partition column; the month list has at most one row per
+    calendar month, a bound that makes broadcasting it safe, and lets
+    dynamic partition pruning skip every other month's files.
     """
-    affected = F.broadcast(months.select("month"))
-    funded = (
-        funded_loans(loans, status=status, cutoff=cutoff)
-        .where(F.col("funded_on").isNotNull())
-        .select("id", F.trunc("funded_on", "month").alias("month"))
-        .join(affected, "month", "left_semi")
-    )
-    recounted = (
-        links.select("loan_id", "lender_id")
-        .join(funded, F.col("loan_id") == F.col("id"))
-        .groupBy("month")
-        .agg(F.count_distinct("lender_id").alias("n"))
-    )
-    kept = stored_report.join(affected, "month", "left_anti")
-    changed = (
-        stored_report.join(affected, "month", "left_semi")
-        .join(recounted, "month", "left")
-        .select("month", F.coalesce("n", F.lit(0)).cast("bigint").alias("active_lenders"))
+    months = F.broadcast(added_pairs.select("month").distinct())
+    stored = stored_pairs.join(months, "month", "left_semi")
+    return added_pairs.join(stored, ["month", "lender_id"], "left_anti")
+
+
+def refresh_monthly_active(stored_report: DataFrame, new_pairs: DataFrame) -> DataFrame:
+    """``stored_report`` with each month's count raised by its new pairs."""
+    gains = F.broadcast(new_pairs.groupBy("month").agg(F.count(F.lit(1)).alias("_gain")))
+    return (
+        stored_report.join(gains, "month", "left")
+        .select("month", (F.col("active_lenders") + F.coalesce("_gain", F.lit(0))).cast("bigint").alias("active_lenders"))
+        .orderBy("month")
     )
-    return kept.select("month", "active_lenders").unionByName(changed).orderBy("month")
