@@ -100,9 +100,51 @@ def ingest_loan_pages(
     return run_batches(pages, on_batch, checkpoint, "ingest_loan_pages", available_now)
 
 
-def read_loans_sink(spark: SparkSession, sink: str) -> DataFrame:
-    """The loans table the stream has built: one row per id, newest record."""
-    versions = read_log(spark, sink, LOAN_VERSIONS).drop("batch")
+UPTO = "upto"
+
+
+def compact_loans_sink(spark: SparkSession, sink: str, compacted: str, upto: int) -> None:
+    """Fold the sink's versions of batches ``<= upto`` (and any earlier
+    snapshot) into one snapshot at ``<compacted>/upto=<upto>``.
+
+    ``upto`` must be a committed batch, for example the stream's last
+    progress batch id, so a batch still being written is never folded.
+    Versions keep their order key, so the snapshot resolves against later
+    batches by the same rule. The folded batch folders stay where they are;
+    readers given ``compacted`` skip them.
+    """
+    # An empty snapshot before any batch keeps the folder readable from the start.
+    spark.createDataFrame([], LOAN_VERSIONS).write.mode("overwrite").parquet(f"{compacted}/{UPTO}=-1")
+    versions = _sink_versions(spark, sink, compacted).where(F.col("batch") <= upto).drop("batch")
+    resolve_latest(versions, keep_order=True).select(*LOAN_VERSIONS.names).write.mode("overwrite").parquet(
+        f"{compacted}/{UPTO}={upto}"
+    )
+
+
+def _sink_versions(spark: SparkSession, sink: str, compacted: str | None) -> DataFrame:
+    """Versions with their batch: the newest snapshot (as its ``upto``) and
+    the logged batches after it."""
+    log = read_log(spark, sink, LOAN_VERSIONS)
+    if compacted is None:
+        return log
+    snaps = spark.read.schema(T.StructType([*LOAN_VERSIONS.fields, T.StructField(UPTO, T.LongType())])).parquet(
+        compacted
+    )
+    newest = snaps.agg(F.max(UPTO)).first()[0]
+    if newest is None:
+        # Only the empty placeholder: nothing has been compacted yet.
+        return log
+    snapshot = snaps.where(F.col(UPTO) == newest).withColumnRenamed(UPTO, "batch")
+    return snapshot.unionByName(log.where(F.col("batch") > newest))
+
+
+def read_loans_sink(spark: SparkSession, sink: str, compacted: str | None = None) -> DataFrame:
+    """The loans table the stream has built: one row per id, newest record.
+
+    With ``compacted``, the newest snapshot there stands in for the batches
+    it folded.
+    """
+    versions = _sink_versions(spark, sink, compacted).drop("batch")
     return resolve_latest(versions).select(*LOAN_COLUMNS)
 
 

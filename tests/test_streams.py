@@ -122,3 +122,24 @@ def test_snapshot_ingest_survives_restarts(spark, data_root, folder):
     assert got.count() == got.distinct().count()
     assert _rows(got) == _rows(added)
     assert _rows(ingest.read_link_rejects(spark, f"{work}/rejects")) == _rows(rejected)
+
+
+def test_compacted_sink_reads_the_same(spark, data_root):
+    d = f"{data_root}/odd"
+    pages = read_table(spark, d, "loan_pages")
+    work = tempfile.mkdtemp(prefix="stream-compact-")
+    parts = _chunks(pages, ["page_id"], 3)
+    for step, i in enumerate([2, 0, 1]):
+        _land(parts[i], f"{work}/pages", f"part{i}")
+        query = ingest.ingest_loan_pages(
+            stream_folder(spark, f"{work}/pages/*", PAGES, max_files_per_trigger=1),
+            f"{work}/loans",
+            f"{work}/quarantine",
+            f"{work}/ck",
+        )
+        query.awaitTermination()
+        if step < 2:
+            ingest.compact_loans_sink(spark, f"{work}/loans", f"{work}/compacted", query.lastProgress["batchId"])
+    want = _rows(loads.latest_page_records(pages).select(*LOAN_COLUMNS))
+    assert _rows(ingest.read_loans_sink(spark, f"{work}/loans", f"{work}/compacted")) == want
+    assert _rows(ingest.read_loans_sink(spark, f"{work}/loans")) == want
