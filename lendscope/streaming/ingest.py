@@ -169,7 +169,8 @@ def ingest_lender_snapshot(
     accepted by batches before ``n`` (read from the ``added`` log), so records
     apply in arrival order, which is snapshot order when files land in that
     order. Only stored pairs of the batch's loans take part: the stored links
-    are semi-joined to the batch's loan ids before the decision.
+    are filtered to the batch's loan-id range at the scan and semi-joined to
+    its loan ids before the decision.
     """
     spark = snapshot.sparkSession
     init_log(spark, added, LOAN_LENDERS)
@@ -180,10 +181,15 @@ def ingest_lender_snapshot(
         try:
             records = snapshot_records(batch)
             loan_ids = records.select("loan_id").where(F.col("loan_id").isNotNull()).distinct()
+            # The batch's id range as literals reaches the Parquet scan, so
+            # row groups of stored links outside it are skipped.
+            lo, hi = loan_ids.agg(F.min("loan_id"), F.max("loan_id")).first()
+            in_range = F.col("loan_id").between(F.lit(lo), F.lit(hi)) if lo is not None else F.lit(False)
             earlier = read_log(spark, added, LOAN_LENDERS, before=batch_id).select("loan_id", "lender_id")
             present = (
                 stored_links.select("loan_id", "lender_id")
                 .unionByName(earlier)
+                .where(in_range)
                 .join(loan_ids, "loan_id", "left_semi")
             )
             decisions = decide_link_records(records, present).persist()
