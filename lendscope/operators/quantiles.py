@@ -67,18 +67,38 @@ def exact_lower_percentiles(
         ]
     )
     result = join_on_keys(brackets, below, keys)
-    for i, out in enumerate(fracs):
-        inside = joined.where(
-            (F.col("_v") >= F.col(f"_lo{i}")) & (F.col("_v") <= F.col(f"_hi{i}"))
-        ).select(*keys, "_v")
-        w = Window.partitionBy(*keys).orderBy("_v") if keys else Window.orderBy("_v")
-        ranked = inside.withColumn("_r", F.row_number().over(w))
-        picked = (
-            join_on_keys(ranked, result.select(*keys, f"_k{i}", f"_below{i}"), keys)
-            .where(F.col("_r") == F.col(f"_k{i}") - F.col(f"_below{i}"))
-            .select(*keys, F.col("_v").alias(out))
-        )
-        result = join_on_keys(result, picked, keys, "left")
+    # One pass over the values: each is tagged with every bracket it falls
+    # in, and ranked within its (group, percentile) bracket.
+    tags = F.filter(
+        F.array(
+            *[
+                F.when((F.col("_v") >= F.col(f"_lo{i}")) & (F.col("_v") <= F.col(f"_hi{i}")), F.lit(i))
+                for i in range(len(fracs))
+            ]
+        ),
+        lambda x: x.isNotNull(),
+    )
+    inside = joined.select(*keys, "_v", F.explode(tags).alias("_p"))
+    w = Window.partitionBy(*keys, "_p").orderBy("_v")
+    ranked = inside.withColumn("_r", F.row_number().over(w))
+    wanted = result.select(
+        *keys,
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("_p"), (F.col(f"_k{i}") - F.col(f"_below{i}")).alias("_t"))
+                    for i in range(len(fracs))
+                ]
+            )
+        ).alias("_w"),
+    ).select(*keys, "_w._p", "_w._t")
+    picked = (
+        join_on_keys(ranked, wanted, [*keys, "_p"])
+        .where(F.col("_r") == F.col("_t"))
+        .groupBy(*keys)
+        .agg(*[F.max(F.when(F.col("_p") == i, F.col("_v"))).alias(out) for i, out in enumerate(fracs)])
+    )
+    result = join_on_keys(result, picked, keys, "left")
     return result.select(*keys, F.col("_n").alias("n"), *fracs.keys())
 
 
