@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lendscope.session import new_work_dir
 from lendscope.sources.tables import read_table
 from lendscope.streaming import ingest, series
+from lendscope.streaming import partners as partner_stream
 from lendscope.streaming.sources import stream_table
 
 # Bounded micro-batches: a backlog of many files is taken a slice at a time.
@@ -89,3 +90,11 @@ def daily_funded_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema("day date, funded_loans bigint, funded_amount bigint").parquet(f"{work}/daily").orderBy(
         F.col("day")
     )
+
+
+def partner_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versioned partner history maintained from a stream of partner listings."""
+    work = new_work_dir(spark, "stream-partner-history")
+    pages = stream_table(spark, data_dir, "partner_pages", FILES_PER_TRIGGER)
+    partner_stream.maintain_partner_history(pages, f"{work}/history", f"{work}/checkpoint").awaitTermination()
+    return partner_stream.read_partner_history(spark, f"{work}/history")

@@ -214,6 +214,17 @@ def upsert_partners(stored: DataFrame, listing_rows: DataFrame) -> DataFrame:
     return merge_replace(stored.select(*PARTNER_COLUMNS), listing_rows, ["id"])
 
 
+def first_listing_rows(rows: DataFrame) -> DataFrame:
+    """One row per (partner id, listing ``seq``): the first element of the
+    listing for that id (an id repeated within one page counts once)."""
+    return (
+        rows.where(F.col("id").isNotNull())
+        .groupBy("id", "seq")
+        .agg(F.min_by(F.struct("name", "status", "start_date"), "pos").alias("_f"))
+        .select("id", "seq", "_f.name", "_f.status", "_f.start_date")
+    )
+
+
 def partner_status_history(pages: DataFrame) -> DataFrame:
     """Versions of each partner's (name, status, start_date) across successive
     good listings: runs of consecutive listings with equal values.
@@ -229,8 +240,7 @@ def partner_status_history(pages: DataFrame) -> DataFrame:
         "fetched_at",
         F.row_number().over(Window.orderBy("fetched_at", "page_id")).alias("seq"),
     )
-    rows = P.project_partners(listings).join(numbered.select("page_id", "seq"), "page_id")
-    rows = rows.where(F.col("id").isNotNull()).dropDuplicates(["id", "seq"])
+    rows = first_listing_rows(P.project_partners(listings).join(numbered.select("page_id", "seq"), "page_id"))
     values = F.struct("name", "status", "start_date")
     w = Window.partitionBy("id").orderBy("seq")
     starts = rows.withColumn(

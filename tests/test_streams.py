@@ -7,6 +7,8 @@ order unrelated to their dates (late loans with old days), and links may
 land before their loans.
 """
 
+import datetime as dt
+import json
 import tempfile
 
 import pytest
@@ -17,6 +19,7 @@ from lendscope.plans import loads, reports
 from lendscope.schemas import LENDER_SNAPSHOT, LOAN_COLUMNS, LOAN_LENDERS, LOANS, PAGES
 from lendscope.sources.tables import read_table
 from lendscope.streaming import ingest, series
+from lendscope.streaming import partners as partner_stream
 from lendscope.streaming.sources import stream_folder
 
 FOLDERS = ["sf0.01", "odd"]
@@ -143,3 +146,42 @@ def test_compacted_sink_reads_the_same(spark, data_root):
     want = _rows(loads.latest_page_records(pages).select(*LOAN_COLUMNS))
     assert _rows(ingest.read_loans_sink(spark, f"{work}/loans", f"{work}/compacted")) == want
     assert _rows(ingest.read_loans_sink(spark, f"{work}/loans")) == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_partner_history_stream_survives_restarts(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    pages = read_table(spark, d, "partner_pages")
+    work = tempfile.mkdtemp(prefix="stream-partners-")
+    # Listings land in fetch order, a few at a time.
+    ordered = pages.withColumn("_r", F.row_number().over(Window.orderBy("fetched_at", "page_id")) - 1)
+    n = pages.count()
+    bounds = [0, 1, n // 2, n // 2 + 1, n]
+    for step in range(4):
+        part = ordered.where((F.col("_r") >= bounds[step]) & (F.col("_r") < bounds[step + 1])).drop("_r")
+        _land(part, f"{work}/pages", f"part{step}")
+        partner_stream.maintain_partner_history(
+            stream_folder(spark, f"{work}/pages/*", PAGES, max_files_per_trigger=1), f"{work}/history", f"{work}/ck"
+        ).awaitTermination()
+    got = partner_stream.read_partner_history(spark, f"{work}/history")
+    assert _rows(got) == _rows(loads.partner_status_history(pages))
+
+
+def test_partner_history_stream_with_an_empty_listing(spark):
+    # Made-up partner listings: the second one is empty, so every version closes.
+    def page(pid, day, partners):
+        return (pid, dt.datetime(2020, 1, day), "partners", json.dumps({"partners": partners}))
+
+    alpha = {"id": 1, "name": "Alpha", "status": "active"}
+    beta = {"id": 2, "name": "Beta", "status": "active"}
+    listings = [page(1, 1, [alpha, beta]), page(2, 2, []), page(3, 3, [alpha]), page(4, 4, [alpha, {**beta, "status": "closed"}])]
+    work = tempfile.mkdtemp(prefix="stream-partners-empty-")
+    for i, row in enumerate(listings):
+        spark.createDataFrame([row], PAGES).coalesce(1).write.parquet(f"{work}/pages/part{i}")
+        partner_stream.maintain_partner_history(
+            stream_folder(spark, f"{work}/pages/*", PAGES), f"{work}/history", f"{work}/ck"
+        ).awaitTermination()
+    pages = spark.createDataFrame(listings, PAGES)
+    assert _rows(partner_stream.read_partner_history(spark, f"{work}/history")) == _rows(
+        loads.partner_status_history(pages)
+    )
