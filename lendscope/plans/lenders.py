@@ -334,28 +334,53 @@ def _most_popular_loans(edges: DataFrame, rounds: int) -> DataFrame:
     return picked
 
 
-def co_lending_pairs(links: DataFrame, min_shared: int = 5) -> DataFrame:
+# Pair enumeration may cost at most this many rows per link before prefix
+# filtering is used instead.
+MAX_PAIRS_PER_LINK = 64
+
+
+def co_lending_pairs(links: DataFrame, min_shared: int = 5, max_pairs_per_link: int = MAX_PAIRS_PER_LINK) -> DataFrame:
     """Unordered lender pairs (``lender_a < lender_b``) sharing at least
-    ``min_shared`` distinct loans.
-
-    Prefix filtering keeps the self-join away from popular loans: order all
-    loans by popularity; when two lenders share ``min_shared`` loans, the
-    least popular of those has ``min_shared - 1`` more popular loans above it
-    in both lenders' lists, so it lies outside each lender's
-    ``min_shared - 1`` most popular loans. So candidate
-    pairs come only from those "prefix" links, and a loan on which a
-    third of all lenders meet -- the most popular loan of almost every one of
-    them -- produces no pairs at all. Candidates are then checked exactly:
-    the smaller lender's links are matched against the larger lender's.
-    Only lenders with at least ``min_shared`` loans take part.
+    ``min_shared`` distinct loans. Only lenders with at least ``min_shared``
+    loans take part.
+
+    Enumerating the pairs on every loan costs the sum over loans of
+    (lenders on the loan) squared, a scalar computed first. While that is
+    at most ``max_pairs_per_link`` times the number of links, a plain self-join
+    on the loan id counts the pairs. Beyond it -- a loan holding a large share
+    of all links -- prefix filtering keeps the self-join away from popular
+    loans: order all loans by popularity; when two lenders share
+    ``min_shared`` loans, the least popular of those has ``min_shared - 1``
+    more popular loans above it in both lenders' lists, so it lies outside
+    each lender's ``min_shared - 1`` most popular loans. Candidate pairs then
+    come only from those "prefix" links, and a loan on which a third of all
+    lenders meet -- the most popular loan of almost every one of them --
+    produces no pairs. Candidates are checked exactly: the smaller lender's
+    links are matched against the larger lender's. Both ways give the same
+    pairs.
     """
     edges = links.select("loan_id", "lender_id").where(
         F.col("loan_id").isNotNull() & F.col("lender_id").isNotNull()
     ).distinct()
     sizes = edges.groupBy("lender_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_shared)
     popularity = edges.groupBy("loan_id").agg(F.count(F.lit(1)).alias("pop"))
-    eligible = edges.join(sizes.select("lender_id"), "lender_id", "left_semi").join(popularity, "loan_id")
-    eligible = eligible.checkpoint()
+    pairs_cost, link_count = popularity.agg(
+        F.sum(F.col("pop") * F.col("pop")), F.sum("pop")
+    ).first()
+    eligible = edges.join(sizes.select("lender_id"), "lender_id", "left_semi")
+    if (pairs_cost or 0) <= max_pairs_per_link * (link_count or 0):
+        a, b = eligible.alias("a"), eligible.alias("b")
+        counted = (
+            a.join(b, (F.col("a.loan_id") == F.col("b.loan_id")) & (F.col("a.lender_id") < F.col("b.lender_id")))
+            .groupBy(F.col("a.lender_id").alias("lender_a"), F.col("b.lender_id").alias("lender_b"))
+            .agg(F.count(F.lit(1)).alias("shared"))
+        )
+        return counted.where(F.col("shared") >= min_shared).orderBy("lender_a", "lender_b")
+    return _prefix_filtered_pairs(eligible.join(popularity, "loan_id").checkpoint(), sizes, min_shared)
+
+
+def _prefix_filtered_pairs(eligible: DataFrame, sizes: DataFrame, min_shared: int) -> DataFrame:
+    """Co-lending pairs from prefix links, checked exactly (see ``co_lending_pairs``)."""
     prefix = eligible.join(
         _most_popular_loans(eligible, min_shared - 1), ["lender_id", "loan_id"], "left_anti"
     ).select("loan_id", "lender_id")
