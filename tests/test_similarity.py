@@ -1,6 +1,7 @@
 """Similar-lender pairs against exact Jaccard similarity of every pair."""
 
 import itertools
+import random
 
 import pytest
 
@@ -65,3 +66,22 @@ def test_built_overlaps(spark):
     check(got, exact)
     assert all("tiny" not in k for k in got)
     assert ("team0", "team1") in got
+
+
+def test_random_families(spark):
+    rng = random.Random(11)
+    # Made-up lenders: families copying a base loan set with a few changes, plus noise.
+    rows = []
+    for fam in range(12):
+        base = rng.sample(range(fam * 1000, fam * 1000 + 400), rng.randint(6, 40))
+        for member in range(rng.randint(2, 5)):
+            kept = [x for x in base if rng.random() > 0.15]
+            extra = rng.sample(range(50_000, 60_000), rng.randint(0, 3))
+            rows += [(x, f"f{fam}m{member}") for x in set(kept + extra)]
+    for n in range(40):
+        rows += [(x, f"noise{n}") for x in rng.sample(range(70_000, 70_300), rng.randint(5, 15))]
+    links = spark.createDataFrame(rows, "loan_id bigint, lender_id string").repartition(4)
+    exact = exact_pairs(rows)
+    assert sum(j >= 0.6 for j in exact.values()) >= 20
+    got = {(r["lender_a"], r["lender_b"]): r["est_jaccard"] for r in similarity.lender_similarity(links).collect()}
+    check(got, exact)
