@@ -8,8 +8,11 @@ task. ``exact_lower_percentiles`` instead
 1. brackets each requested rank with ``percentile_approx`` (a mergeable
    sketch with a guaranteed rank error of ``n / accuracy``),
 2. counts, per group, the values below the bracket (a plain aggregate), and
-3. ranks only the values inside the bracket -- a fraction of about
-   ``6 / accuracy`` of the group -- to pick the exact value.
+3. splits the bracket -- a fraction of about ``6 / accuracy`` of the
+   group -- into equal-width buckets, counts them (a partial aggregate),
+   finds the bucket holding the wanted rank with a window over the bucket
+   counts, and ranks only that bucket's values to pick the exact value (a
+   bucket of equal values gives it directly).
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from pyspark.sql import functions as F
 from lendscope.operators.keys import join_on_keys
 
 DEFAULT_ACCURACY = 10_000
+# Equal-width buckets a bracket is split into before the final ranking.
+BUCKETS = 10_000
 
 
 def _rank_for(n: Column, p: Fraction) -> Column:
@@ -79,22 +84,51 @@ def exact_lower_percentiles(
         lambda x: x.isNotNull(),
     )
     inside = joined.select(*keys, "_v", F.explode(tags).alias("_p"))
-    w = Window.partitionBy(*keys, "_p").orderBy("_v")
-    ranked = inside.withColumn("_r", F.row_number().over(w))
     wanted = result.select(
         *keys,
         F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(i).alias("_p"), (F.col(f"_k{i}") - F.col(f"_below{i}")).alias("_t"))
+                    F.struct(
+                        F.lit(i).alias("_p"),
+                        (F.col(f"_k{i}") - F.col(f"_below{i}")).alias("_t"),
+                        F.col(f"_lo{i}").alias("_blo"),
+                        F.col(f"_hi{i}").alias("_bhi"),
+                    )
                     for i in range(len(fracs))
                 ]
             )
         ).alias("_w"),
-    ).select(*keys, "_w._p", "_w._t")
+    ).select(*keys, "_w._p", "_w._t", "_w._blo", "_w._bhi")
+    # Narrow each bracket further with equal-width buckets: counts per bucket
+    # are a partial aggregate, a window over at most BUCKETS rows per bracket
+    # finds the bucket holding the target rank, and only that bucket's values
+    # are ranked. A bucket of equal values needs no ranking at all.
+    width = F.col("_bhi") - F.col("_blo")
+    bucket = F.when(width <= 0, F.lit(0)).otherwise(
+        F.least(F.lit(BUCKETS - 1), F.floor((F.col("_v") - F.col("_blo")) / width * F.lit(BUCKETS)))
+    ).cast("int")
+    tagged = join_on_keys(inside, wanted, [*keys, "_p"]).withColumn("_b", bucket)
+    hist = tagged.groupBy(*keys, "_p", "_b").agg(
+        F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax"), F.first("_t").alias("_t")
+    )
+    wb = Window.partitionBy(*keys, "_p").orderBy("_b")
+    located = (
+        hist.withColumn("_before", F.coalesce(F.sum("_c").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        .where((F.col("_before") < F.col("_t")) & (F.col("_t") <= F.col("_before") + F.col("_c")))
+        .select(*keys, "_p", "_b", (F.col("_t") - F.col("_before")).alias("_t2"), "_bmin", "_bmax")
+    )
+    uniform = located.where(F.col("_bmin") == F.col("_bmax")).select(*keys, "_p", F.col("_bmin").alias("_v"))
+    mixed = located.where(F.col("_bmin") != F.col("_bmax")).select(*keys, "_p", "_b", "_t2")
+    in_bucket = join_on_keys(tagged.select(*keys, "_p", "_b", "_v"), mixed, [*keys, "_p", "_b"])
+    w = Window.partitionBy(*keys, "_p").orderBy("_v")
+    ranked = (
+        in_bucket.withColumn("_r", F.row_number().over(w))
+        .where(F.col("_r") == F.col("_t2"))
+        .select(*keys, "_p", "_v")
+    )
     picked = (
-        join_on_keys(ranked, wanted, [*keys, "_p"])
-        .where(F.col("_r") == F.col("_t"))
+        uniform.unionByName(ranked)
         .groupBy(*keys)
         .agg(*[F.max(F.when(F.col("_p") == i, F.col("_v"))).alias(out) for i, out in enumerate(fracs)])
     )
