@@ -42,7 +42,7 @@ def unseen_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids with their place in sequences of 2,048 tokens."""
-    pieces, places = packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces, places = packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return pieces.join(places, "row").drop("row")
 
 

@@ -1,8 +1,8 @@
 """Word and shingle hashes of many texts at once, in numpy.
 
 A word is a run of characters other than space and the control characters
-tab to carriage return; A-Z count as a-z. Texts are hashed in slabs of about
-a megabyte, so memory stays bounded whatever the size of a batch, and no
+tab to carriage return; A-Z count as a-z. Texts are hashed in slabs of a
+quarter megabyte, so memory stays bounded whatever the size of a batch, and no
 Python code runs per word.
 """
 
@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-SLAB_BYTES = 1 << 20
+SLAB_BYTES = 1 << 18
 
 _ROOT = np.uint64(0x9E3779B97F4A7C15)
 _powers = np.ones(1, np.uint64)

@@ -10,8 +10,7 @@ their number among those of equal length.
 
 from __future__ import annotations
 
-import os
-import re
+import base64
 from collections.abc import Iterable, Iterator
 from itertools import combinations_with_replacement
 
@@ -20,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.hashing import slabs
 from lendscope.llm.numbering import number_rows
 from lendscope.session import new_work_dir
 from lendscope.sinks.tables import write_table
@@ -30,66 +28,43 @@ END_ID = 0
 #: Classes of length that patterns are made of, and documents in a pattern at most.
 CLASSES = 24
 PATTERN_DOCUMENTS = 4
-#: Words that a worker remembers with their tokens.
-CACHED_WORDS = 400_000
 
 
 # --- tokens ----------------------------------------------------------------
 
 
-class WordTokens(dict):
-    """Token ids by piece of text, as little-endian 32-bit bytes.
+#: How a byte-level tokenizer cuts a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-    Byte-level tokenizers never join characters across the start of white
-    space, so a text may be cut there and every distinct piece encoded once.
-    """
-
-    _PIECE = re.compile(r"\s*\S+|\s+\Z")
-    #: White space to Python but not to tokenizers.
-    _ODD = re.compile("[\x1c-\x1f]")
-
-    def __init__(self, path: str):
-        super().__init__()
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        cut = [[t] if self._ODD.search(t) else self._PIECE.findall(t) for t in texts]
-        new = list(set().union(*cut).difference(self))
-        found = self.tokenizer.encode_batch(new, add_special_tokens=False)
-        self.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in found), strict=True))
-        for pieces in cut:
-            yield b"".join(map(self.__getitem__, pieces))
 
+def load_encoding(path: str):
+    """A byte-level tokenizer from its rank file: lines of a base64 token and its id."""
+    import tiktoken
 
-_tokens: dict[str, WordTokens] = {}
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 def _tokenize(path: str, capacity: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks are parallel already
-        words = _tokens.get(path) or _tokens.setdefault(path, WordTokens(path))
-        end = np.array([END_ID], "<u4").tobytes()
+        encoding = load_encoding(path)
         for batch in batches:
-            row = 0
-            for slab in slabs(batch.column("text").to_pylist(), 1 << 21):
+            # Texts become tokens a few at a time, so a batch of long ones needs little memory.
+            for first in range(0, batch.num_rows, 256):
+                part = batch.slice(first, 256)
                 rows = []
-                for ids in words.encode([t.decode("utf-8", "surrogatepass") for t in slab]):
-                    ids += end
+                for row, text in enumerate(part.column("text")):
+                    ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), END_ID], "<u4").tobytes()
                     n = len(ids) // 4
                     # Only the first piece of a long document may be short.
                     ends = range((n - 1) % capacity + 1, n + 1, capacity)
-                    starts = [0, *ends[:-1]]
-                    rows += [(row, k, a, b - a, ids[4 * a : 4 * b]) for k, (a, b) in enumerate(zip(starts, ends, strict=True))]
-                    row += 1
+                    for k, (a, b) in enumerate(zip([0, *ends[:-1]], ends, strict=True)):
+                        rows.append((row, k, a, b - a, ids[4 * a : 4 * b]))
                 at, piece, start, length, data = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("doc_id").take(pa.array(at)),
+                        part.column("doc_id").take(pa.array(at)),
                         pa.array(piece, pa.int32()),
                         pa.array(start, pa.int64()),
                         pa.array(length, pa.int64()),
@@ -184,7 +159,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> tuple[Dat
 
     Null texts count as empty and become one end mark. Rows that share a
     ``doc_id`` are packed separately. ``tokenizer`` is the path of a
-    byte-level tokenizer's JSON file that executors can read too.
+    byte-level tokenizer's rank file, which executors can read too.
     """
     spark = docs.sparkSession
     pieces = write_table(
