@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,8 +13,23 @@ def _c(col: Column | str) -> Column:
 
 
 def parse_strict(text: Column | str) -> Column:
-    """Variant of ``text``, or NULL when it is not valid JSON."""
-    return F.try_parse_json(_c(text))
+    """Variant of ``text``, or NULL when it is not exactly one valid JSON value.
+
+    The parser stops after the first value, so ``{"a":1} x`` would pass on its
+    own; inside an array and inside an object, whatever follows it breaks one
+    of the two.
+    """
+    text = _c(text)
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull() & F.try_parse_json(
+        F.concat(F.lit('{"v":'), text, F.lit("}"))
+    ).isNotNull()
+    return F.when(whole, F.try_parse_json(text))
+
+
+def keep_last_of_repeated_keys(df: DataFrame) -> DataFrame:
+    """``df``, with its session set to accept objects that repeat a key, whose last value counts."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
 
 
 def strip_backslashes(text: Column | str) -> Column:

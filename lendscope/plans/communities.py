@@ -6,10 +6,10 @@ named by the smallest loan id in it.
 The labels live on loans. Each round, every lender takes the smallest label
 among its loans, every loan the smallest label among its lenders, and then
 each loan's label jumps to its label's label (pointer jumping; a label is a
-loan id, so it has a label of its own). Min-propagation alone needs as many
-rounds as the graph is wide; the jump halves paths, so a long chain of loans
-settles in a logarithmic number of rounds. Rounds repeat until no label
-changes.
+loan id, so it has a label of its own). A smaller label that reaches any loan
+is also handed to the loan that named the old one, so whole groups merge at
+once and long chains settle in a logarithmic number of rounds, whatever the
+order of ids. Rounds repeat until no label changes.
 
 Skew: a lender holding a large share of all links appears only as a group
 key of ``min`` aggregates, which combine map-side, and as the key of a join
@@ -23,8 +23,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
-
 
 def _lender_labels(links: DataFrame, labels: DataFrame) -> DataFrame:
     """``(lender_id, label)``: smallest label among each lender's loans."""
@@ -42,6 +40,13 @@ def _round(links: DataFrame, labels: DataFrame) -> DataFrame:
         .groupBy("loan_id")
         .agg(F.min("label").alias("label"))
     )
+    # The loan that named a group learns of the smallest label that any member got.
+    handed = (
+        via_lenders.join(labels.withColumnRenamed("label", "old"), "loan_id")
+        .groupBy(F.col("old").alias("loan_id"))
+        .agg(F.min("label").alias("label"))
+    )
+    via_lenders = via_lenders.unionByName(handed).groupBy("loan_id").agg(F.min("label").alias("label"))
     # Every loan has a lender, so ``via_lenders`` covers all loans and its
     # label is never above the loan's own.
     jumped = via_lenders.alias("a").join(
@@ -53,12 +58,12 @@ def _round(links: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def loan_components(links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def loan_components(links: DataFrame) -> DataFrame:
     """``(loan_id, label)``: each loan's component, the smallest loan id in it."""
     edges = links.select("loan_id", "lender_id").distinct()
     labels = edges.select("loan_id").distinct().select("loan_id", F.col("loan_id").alias("label"))
     labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nxt = _round(edges, labels).checkpoint()
         changed = (
             nxt.join(labels.withColumnRenamed("label", "_old"), "loan_id")
@@ -69,14 +74,13 @@ def loan_components(links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame
         labels = nxt
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
-def lender_components(links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def lender_components(links: DataFrame) -> DataFrame:
     """One row per lender: its component and the component's distinct
     lenders and loans."""
     edges = links.select("loan_id", "lender_id").distinct()
-    loans = loan_components(edges, max_rounds)
+    loans = loan_components(edges)
     lenders = _lender_labels(edges, loans).withColumnRenamed("label", "component")
     lender_counts = lenders.groupBy("component").agg(F.count(F.lit(1)).alias("component_lenders"))
     loan_counts = loans.groupBy(F.col("label").alias("component")).agg(

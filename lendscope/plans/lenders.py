@@ -33,7 +33,6 @@ def lender_first_loans(loans: DataFrame, links: DataFrame, status: str = FUNDED)
                 "undated_loans"
             ),
         )
-        .orderBy("lender_id")
     )
 
 
@@ -55,7 +54,6 @@ def lender_churn(
             "loans",
         )
         .where(F.col("days_inactive") > inactive_days)
-        .orderBy("lender_id")
     )
 
 
@@ -287,33 +285,36 @@ def lender_partner_affinity(loans: DataFrame, links: DataFrame) -> DataFrame:
             F.col("_best.n").alias("top_loans"),
             share(F.col("_best.n"), F.col("loans")).alias("share"),
         )
-        .orderBy("lender_id")
     )
 
 
 def lender_two_hop_reach(links: DataFrame) -> DataFrame:
     """Per lender: distinct loans and distinct other lenders on those loans.
 
-    Co-lenders come from a self-join of the distinct links on the loan id;
-    its size is the sum over loans of (lenders on the loan) squared, bounded
-    by loan size rather than by any lender's activity. Pairs are deduplicated
-    with a partial aggregate before counting.
+    Most lenders have one loan: all others on it are their co-lenders, and they
+    count once for everybody there. Pairs are made only between lenders with
+    two or more loans, where the same two may meet again.
     """
-    pairs_in = links.select("loan_id", "lender_id").distinct()
-    a = pairs_in.alias("a")
-    b = pairs_in.alias("b")
-    co = (
-        a.join(b, (F.col("a.loan_id") == F.col("b.loan_id")) & (F.col("a.lender_id") != F.col("b.lender_id")))
-        .select(F.col("a.lender_id").alias("lender_id"), F.col("b.lender_id").alias("other"))
+    edges = links.select("loan_id", "lender_id").distinct()
+    loans_per = edges.groupBy("lender_id").agg(F.count(F.lit(1)).alias("loans"))
+    sized = edges.join(loans_per, "lender_id")
+    on_loan = sized.groupBy("loan_id").agg(
+        F.count(F.lit(1)).alias("present"), F.count_if(F.col("loans") == 1).alias("once")
+    )
+    counted = sized.join(on_loan, "loan_id").groupBy("lender_id", "loans").agg(
+        F.sum(F.when(F.col("loans") == 1, F.col("present") - 1).otherwise(F.col("once"))).alias("direct")
+    )
+    often = sized.where(F.col("loans") > 1).select("loan_id", "lender_id")
+    met = (
+        often.join(often.withColumnRenamed("lender_id", "other"), "loan_id")
+        .where(F.col("lender_id") != F.col("other"))
+        .select("lender_id", "other")
         .distinct()
         .groupBy("lender_id")
-        .agg(F.count(F.lit(1)).alias("co_lenders"))
+        .agg(F.count(F.lit(1)).alias("met"))
     )
-    loans_per = pairs_in.groupBy("lender_id").agg(F.count(F.lit(1)).alias("loans"))
-    return (
-        loans_per.join(co, "lender_id", "left")
-        .select("lender_id", "loans", F.coalesce("co_lenders", F.lit(0).cast("bigint")).alias("co_lenders"))
-        .orderBy("lender_id")
+    return counted.join(met, "lender_id", "left").select(
+        "lender_id", "loans", (F.col("direct") + F.coalesce("met", F.lit(0))).alias("co_lenders")
     )
 
 
@@ -334,53 +335,24 @@ def _most_popular_loans(edges: DataFrame, rounds: int) -> DataFrame:
     return picked
 
 
-# Pair enumeration may cost at most this many rows per link before prefix
-# filtering is used instead.
-MAX_PAIRS_PER_LINK = 64
-
-
-def co_lending_pairs(links: DataFrame, min_shared: int = 5, max_pairs_per_link: int = MAX_PAIRS_PER_LINK) -> DataFrame:
+def co_lending_pairs(links: DataFrame, min_shared: int = 5) -> DataFrame:
     """Unordered lender pairs (``lender_a < lender_b``) sharing at least
     ``min_shared`` distinct loans. Only lenders with at least ``min_shared``
     loans take part.
 
-    Enumerating the pairs on every loan costs the sum over loans of
-    (lenders on the loan) squared, a scalar computed first. While that is
-    at most ``max_pairs_per_link`` times the number of links, a plain self-join
-    on the loan id counts the pairs. Beyond it -- a loan holding a large share
-    of all links -- prefix filtering keeps the self-join away from popular
-    loans: order all loans by popularity; when two lenders share
-    ``min_shared`` loans, the least popular of those has ``min_shared - 1``
-    more popular loans above it in both lenders' lists, so it lies outside
-    each lender's ``min_shared - 1`` most popular loans. Candidate pairs then
-    come only from those "prefix" links, and a loan on which a third of all
-    lenders meet -- the most popular loan of almost every one of them --
-    produces no pairs. Candidates are checked exactly: the smaller lender's
-    links are matched against the larger lender's. Both ways give the same
-    pairs.
+    Order all loans by popularity. When two lenders share ``min_shared`` loans,
+    the least popular of those has ``min_shared - 1`` more popular ones above it
+    in both lenders' lists, so it lies outside each lender's ``min_shared - 1``
+    most popular loans. Candidate pairs come only from these remaining links: a
+    loan on which a third of all lenders meet makes no pairs. Candidates are
+    checked exactly, the smaller lender's links against the larger lender's.
     """
     edges = links.select("loan_id", "lender_id").where(
         F.col("loan_id").isNotNull() & F.col("lender_id").isNotNull()
     ).distinct()
     sizes = edges.groupBy("lender_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_shared)
     popularity = edges.groupBy("loan_id").agg(F.count(F.lit(1)).alias("pop"))
-    pairs_cost, link_count = popularity.agg(
-        F.sum(F.col("pop") * F.col("pop")), F.sum("pop")
-    ).first()
-    eligible = edges.join(sizes.select("lender_id"), "lender_id", "left_semi")
-    if (pairs_cost or 0) <= max_pairs_per_link * (link_count or 0):
-        a, b = eligible.alias("a"), eligible.alias("b")
-        counted = (
-            a.join(b, (F.col("a.loan_id") == F.col("b.loan_id")) & (F.col("a.lender_id") < F.col("b.lender_id")))
-            .groupBy(F.col("a.lender_id").alias("lender_a"), F.col("b.lender_id").alias("lender_b"))
-            .agg(F.count(F.lit(1)).alias("shared"))
-        )
-        return counted.where(F.col("shared") >= min_shared).orderBy("lender_a", "lender_b")
-    return _prefix_filtered_pairs(eligible.join(popularity, "loan_id").checkpoint(), sizes, min_shared)
-
-
-def _prefix_filtered_pairs(eligible: DataFrame, sizes: DataFrame, min_shared: int) -> DataFrame:
-    """Co-lending pairs from prefix links, checked exactly (see ``co_lending_pairs``)."""
+    eligible = edges.join(sizes.select("lender_id"), "lender_id", "left_semi").join(popularity, "loan_id")
     prefix = eligible.join(
         _most_popular_loans(eligible, min_shared - 1), ["lender_id", "loan_id"], "left_anti"
     ).select("loan_id", "lender_id")
@@ -406,5 +378,4 @@ def _prefix_filtered_pairs(eligible: DataFrame, sizes: DataFrame, min_shared: in
         .groupBy("lender_a", "lender_b")
         .agg(F.count(F.lit(1)).alias("shared"))
         .where(F.col("shared") >= min_shared)
-        .orderBy("lender_a", "lender_b")
     )
\ No newline at end of file

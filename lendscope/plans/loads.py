@@ -70,7 +70,8 @@ def loan_load_rows(
         hi = P.newest_listing_end(parsed).scalar()
     records = P.loan_records(parsed.where(F.col("url") != P.NEWEST_URL)).where(F.col("has_country"))
     rows = P.project_loans(records)
-    return rows.where((F.col("id") >= lo) & (hi.isNull() | (F.col("id") <= hi)))
+    # A null id stays, so that the key check fails the load instead of losing the record.
+    return rows.where(F.col("id").isNull() | (F.col("id") >= lo) & (hi.isNull() | (F.col("id") <= hi)))
 
 
 def page_record_versions(pages: DataFrame, require_country: bool = True) -> DataFrame:

@@ -20,7 +20,7 @@ def parse_loan_pages(pages: DataFrame) -> DataFrame:
     """Pages with ``doc`` (the parsed body, repaired if needed; NULL when it
     never parses), ``repaired`` and ``loans_array`` (NULL when the body has no
     ``loans`` array)."""
-    return pages.select(
+    return J.keep_last_of_repeated_keys(pages).select(
         "page_id",
         "fetched_at",
         "url",
@@ -70,19 +70,18 @@ def project_loans(records: DataFrame, *keep: str | Column) -> DataFrame:
 
 def newest_listing_end(parsed: DataFrame) -> DataFrame:
     """One-row DataFrame: the id of the first record of the latest fetched
-    ``loans/newest`` page that holds a record (NULL when there is none)."""
+    ``loans/newest`` page (NULL when that page holds none, or there is no such page)."""
     first_id = J.field(F.col("doc"), "$.loans[0].id", "bigint")
     return (
         parsed.where(F.col("url") == NEWEST_URL)
         .select("fetched_at", "page_id", first_id.alias("first_id"))
-        .where(F.col("first_id").isNotNull())
         .agg(F.max_by("first_id", F.struct("fetched_at", "page_id")).alias("end"))
     )
 
 
 def partner_listing(pages: DataFrame) -> DataFrame:
     """Partner pages with ``partners_array`` (strict parse, no repair)."""
-    return pages.select(
+    return J.keep_last_of_repeated_keys(pages).select(
         "page_id",
         "fetched_at",
         "url",

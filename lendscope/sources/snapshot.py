@@ -21,7 +21,7 @@ def snapshot_records(snapshot: DataFrame) -> DataFrame:
         v.isNull(),
         F.raise_error(F.concat(F.lit("unparsable snapshot record at pos "), F.col("pos").cast("string"))),
     ).otherwise(v)
-    return snapshot.select("pos", checked.alias("_v")).select(
+    return J.keep_last_of_repeated_keys(snapshot).select("pos", checked.alias("_v")).select(
         "pos",
         J.field(F.col("_v"), "$.loan_id", "bigint").alias("loan_id"),
         F.try_variant_get("_v", "$.lender_ids", "array<string>").alias("lender_ids"),

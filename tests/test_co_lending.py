@@ -32,10 +32,6 @@ def test_hot_loan_and_exact_threshold(spark):
     rows += rows[:3]
     links = spark.createDataFrame(rows, "loan_id bigint, lender_id string").repartition(4)
     want = brute_pairs(rows, 5)
-    # The popular loan makes pair enumeration expensive: prefix filtering runs.
     got = {(r["lender_a"], r["lender_b"]): r["shared"] for r in lenders.co_lending_pairs(links).collect()}
     assert got == want
-    # With a generous cost limit the plain self-join runs; the pairs agree.
-    plain = lenders.co_lending_pairs(links, max_pairs_per_link=10_000)
-    assert {(r["lender_a"], r["lender_b"]): r["shared"] for r in plain.collect()} == want
     assert ("l000", "l001") in got and ("l040", "l041") not in got

@@ -1,5 +1,7 @@
 """Lender communities against union-find, including a long chain of loans."""
 
+import random
+
 import pytest
 
 from helpers import duckdb_result
@@ -53,3 +55,15 @@ def test_long_chain_and_row_order(spark):
     assert got == union_find_components(rows)
     assert got["h0"] == (0, 300, 300)
     assert got["solo"] == (1000, 1, 2)
+
+
+@pytest.mark.parametrize("order", ["falling", "random"])
+def test_chains_in_hard_orders(spark, order):
+    # Made-up links: 400 loans in a chain whose ids run 1, 400, 399, ..., 2 or at random.
+    ids = [1, *range(400, 1, -1)]
+    if order == "random":
+        random.Random(5).shuffle(ids)
+    rows = [(loan, f"h{i + k}") for i, loan in enumerate(ids) for k in (0, 1)]
+    links = spark.createDataFrame(rows, "loan_id bigint, lender_id string")
+    got = {r["lender_id"]: r["component"] for r in communities.lender_components(links).collect()}
+    assert set(got.values()) == {1} and len(got) == 401
