@@ -54,7 +54,8 @@ ASIDE_NAMES = {
 }
 _ASIDES = {word: kind for kind, words in ASIDE_NAMES.items() for word in words.split()}
 #: Scores before anything is learned; they also stand for tokens that no known page has.
-WORD, WORD_ASIDE, TAG = 1.0, -4.0, -2.0
+WORD, WORD_ASIDE, TAG, TEXT_TAG = 1.0, -0.5, -1.0, -0.2
+TEXT_TAGS = INLINE | set("p br h1 h2 h3 h4 h5 h6 li ul ol dl dt dd blockquote pre figure figcaption table tr td th".split())
 
 
 def tokens(page: str) -> Iterator[tuple[str, str | None]]:
@@ -101,7 +102,8 @@ class Weights:
 
     def score(self, kind: str, words: int) -> float:
         if kind[:1] == "<":
-            return min(0.0, self.learned.get(kind, TAG))
+            usual = TEXT_TAG if kind.strip("</>") in TEXT_TAGS else TAG
+            return min(0.0, self.learned.get(kind, usual))
         return words * self.learned.get(f"word {kind}", WORD_ASIDE if kind else WORD)
 
     @classmethod
