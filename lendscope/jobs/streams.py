@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendscope.operators.links import accepted_links
 from lendscope.session import new_work_dir
 from lendscope.sources.tables import read_table
 from lendscope.streaming import ingest, series
@@ -35,14 +36,9 @@ def ingest_lender_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFra
     """Stream the link snapshot into loan_lenders; return the added links."""
     work = new_work_dir(spark, "stream-snapshot")
     snapshot = stream_table(spark, data_dir, "lender_snapshot", FILES_PER_TRIGGER)
-    ingest.ingest_lender_snapshot(
-        snapshot,
-        read_table(spark, data_dir, "loan_lenders"),
-        f"{work}/added",
-        f"{work}/rejects",
-        f"{work}/checkpoint",
-    ).awaitTermination()
-    return ingest.read_added_links(spark, f"{work}/added")
+    ingest.ingest_lender_snapshot(snapshot, f"{work}/records", f"{work}/checkpoint").awaitTermination()
+    stored = read_table(spark, data_dir, "loan_lenders")
+    return accepted_links(ingest.decide_logged_records(spark, f"{work}/records", stored))
 
 
 def funded_trailing_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -228,20 +228,26 @@ def first_listing_rows(rows: DataFrame) -> DataFrame:
 
 def partner_status_history(pages: DataFrame) -> DataFrame:
     """Versions of each partner's (name, status, start_date) across successive
-    good listings: runs of consecutive listings with equal values.
+    good listings: see :func:`partner_versions`."""
+    listings = good_partner_listings(pages)
+    return partner_versions(listings.select("page_id", "fetched_at"), P.project_partners(listings))
+
 
+def partner_versions(listings: DataFrame, partners: DataFrame) -> DataFrame:
+    """Runs of consecutive listings that show a partner with equal values.
+
+    ``listings``: ``(page_id, fetched_at)``; ``partners``: their elements.
     Listings are numbered by fetch time (one row per listing, a handful), and
     each partner's appearances form islands of consecutive numbers with equal
     values; a version ends at the next listing where the values change or the
     partner is missing.
     """
-    listings = good_partner_listings(pages)
     numbered = listings.select(
         "page_id",
         "fetched_at",
         F.row_number().over(Window.orderBy("fetched_at", "page_id")).alias("seq"),
     )
-    rows = first_listing_rows(P.project_partners(listings).join(numbered.select("page_id", "seq"), "page_id"))
+    rows = first_listing_rows(partners.join(numbered.select("page_id", "seq"), "page_id"))
     values = F.struct("name", "status", "start_date")
     w = Window.partitionBy("id").orderBy("seq")
     starts = rows.withColumn(

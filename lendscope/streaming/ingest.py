@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lendscope.operators.links import accepted_links, decide_link_records, rejected_records
+from lendscope.operators.links import decide_link_records
 from lendscope.plans.loads import loan_page_rejects, page_record_versions, resolve_latest
-from lendscope.schemas import LOAN_COLUMNS, LOAN_LENDERS, LOANS
+from lendscope.schemas import LOAN_COLUMNS, LOANS
 from lendscope.sources.snapshot import snapshot_records
 from lendscope.streaming.logs import init_log, read_log, write_batch
 
@@ -41,12 +41,11 @@ PAGE_REJECTS = T.StructType(
     ]
 )
 
-LINK_REJECTS = T.StructType(
+LINK_RECORDS = T.StructType(
     [
         T.StructField("pos", T.LongType()),
         T.StructField("loan_id", T.LongType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("conflicts", T.IntegerType()),
+        T.StructField("lender_ids", T.ArrayType(T.StringType())),
     ]
 )
 
@@ -156,55 +155,28 @@ def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
 
 
 def ingest_lender_snapshot(
-    snapshot: DataFrame,
-    stored_links: DataFrame,
-    added: str,
-    rejects: str,
-    checkpoint: str,
-    available_now: bool = True,
+    snapshot: DataFrame, records: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Stream snapshot records into the links, with the link-load conflict rule.
-
-    Batch ``n`` decides its records against the stored links plus the links
-    accepted by batches before ``n`` (read from the ``added`` log), so records
-    apply in arrival order, which is snapshot order when files land in that
-    order. Only stored pairs of the batch's loans take part: the stored links
-    are filtered to the batch's loan-id range at the scan and semi-joined to
-    its loan ids before the decision.
+    """Stream snapshot records into the log at ``records``.
+
+    A batch parses its records and logs them as they are. Which of them
+    conflict is decided on read, in snapshot order
+    (:func:`decide_logged_records`), so files may land in any order and in
+    batches of any size.
     """
     spark = snapshot.sparkSession
-    init_log(spark, added, LOAN_LENDERS)
-    init_log(spark, rejects, LINK_REJECTS)
+    init_log(spark, records, LINK_RECORDS)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            records = snapshot_records(batch)
-            loan_ids = records.select("loan_id").where(F.col("loan_id").isNotNull()).distinct()
-            # The batch's id range as literals reaches the Parquet scan, so
-            # row groups of stored links outside it are skipped.
-            lo, hi = loan_ids.agg(F.min("loan_id"), F.max("loan_id")).first()
-            in_range = F.col("loan_id").between(F.lit(lo), F.lit(hi)) if lo is not None else F.lit(False)
-            earlier = read_log(spark, added, LOAN_LENDERS, before=batch_id).select("loan_id", "lender_id")
-            present = (
-                stored_links.select("loan_id", "lender_id")
-                .unionByName(earlier)
-                .where(in_range)
-                .join(loan_ids, "loan_id", "left_semi")
-            )
-            decisions = decide_link_records(records, present).persist()
-            write_batch(accepted_links(decisions), added, batch_id)
-            write_batch(rejected_records(decisions).select(*LINK_REJECTS.names), rejects, batch_id)
-            decisions.unpersist()
-        finally:
-            batch.unpersist()
+        write_batch(snapshot_records(batch).select(*LINK_RECORDS.names), records, batch_id)
 
     return run_batches(snapshot, on_batch, checkpoint, "ingest_lender_snapshot", available_now)
 
 
-def read_added_links(spark: SparkSession, added: str) -> DataFrame:
-    return read_log(spark, added, LOAN_LENDERS).drop("batch")
+def decide_logged_records(spark: SparkSession, records: str, stored_links: DataFrame) -> DataFrame:
+    """The link-load conflict rule over all records logged so far.
 
-
-def read_link_rejects(spark: SparkSession, rejects: str) -> DataFrame:
-    return read_log(spark, rejects, LINK_REJECTS).drop("batch")
+    ``stored_links`` are the links from before the stream. Pass the result to
+    ``accepted_links`` and ``rejected_records``.
+    """
+    return decide_link_records(read_log(spark, records, LINK_RECORDS), stored_links)

@@ -1,54 +1,38 @@
 """The versioned partner history, maintained while partner listings arrive.
 
-Listings are numbered in arrival order, which is fetch order when pages land
-as they are fetched. Each micro-batch numbers its good listings after the
-last logged one, then continues every open version (a partner's current
-values and since when) with the batch's appearances: runs of consecutive
-listings with equal values, as in the batch history. Versions that end are
-logged as closed; those reaching the newest listing are logged as open. All
-three logs are batch-keyed, so a replayed batch rewrites only its own rows.
-The state is one row per listing plus one per partner in the newest listing.
+Each micro-batch logs its good listings and their partners; the history is
+worked out on read, in fetch order, so it is the same whatever the order in
+which the listings land. The logs are batch-keyed: a replayed batch rewrites
+only its own rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lendscope.plans.loads import first_listing_rows, good_partner_listings
+from lendscope.plans.loads import good_partner_listings, partner_versions
 from lendscope.sources import pages as P
 from lendscope.streaming.ingest import run_batches
-from lendscope.streaming.logs import BATCH, init_log, read_log, write_batch
+from lendscope.streaming.logs import init_log, read_log, write_batch
 
 LISTINGS = T.StructType(
     [
-        T.StructField("seq", T.LongType()),
         T.StructField("page_id", T.LongType()),
         T.StructField("fetched_at", T.TimestampNTZType()),
     ]
 )
-_VALUES = [
-    T.StructField("partner_id", T.LongType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("start_date", T.TimestampNTZType()),
-    T.StructField("valid_from", T.TimestampNTZType()),
-]
-OPEN = T.StructType([*_VALUES, T.StructField("last_seq", T.LongType())])
-CLOSED = T.StructType([*_VALUES, T.StructField("valid_to", T.TimestampNTZType())])
-
-
-def _latest_open(rows: DataFrame) -> DataFrame:
-    """Open versions of the newest batch in a read of the open log.
-
-    Every batch logs a marker row (NULL partner) with its open versions, so
-    a batch that left no version open is still the newest one.
-    """
-    newest = rows.agg(F.max(BATCH).alias("_b"))
-    latest = rows.join(F.broadcast(newest), F.col(BATCH) == F.col("_b")).drop("_b", BATCH)
-    return latest.where(F.col("partner_id").isNotNull())
+PARTNERS = T.StructType(
+    [
+        T.StructField("page_id", T.LongType()),
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("id", T.LongType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("start_date", T.TimestampNTZType()),
+    ]
+)
 
 
 def maintain_partner_history(
@@ -56,70 +40,22 @@ def maintain_partner_history(
 ) -> StreamingQuery:
     """Keep the partner history under ``log_root`` while ``pages`` stream in."""
     spark = pages.sparkSession
-    listings_log, open_log, closed_log = (f"{log_root}/{n}" for n in ("listings", "open", "closed"))
-    init_log(spark, listings_log, LISTINGS)
-    init_log(spark, open_log, OPEN)
-    init_log(spark, closed_log, CLOSED)
+    init_log(spark, f"{log_root}/listings", LISTINGS)
+    init_log(spark, f"{log_root}/partners", PARTNERS)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # Listing numbers are scalars: the last one logged and the newest.
-        last = read_log(spark, listings_log, LISTINGS, before=batch_id).agg(F.max("seq")).first()[0] or 0
         good = good_partner_listings(batch).persist()
-        # The batch's listings (a handful of pages) are numbered in fetch order.
-        numbered = good.select(
-            (F.lit(last) + F.row_number().over(Window.orderBy("fetched_at", "page_id"))).cast("bigint").alias("seq"),
-            "page_id",
-            "fetched_at",
-        )
-        write_batch(numbered, listings_log, batch_id)
-        listings = read_log(spark, listings_log, LISTINGS, before=batch_id + 1).drop(BATCH)
-        newest = listings.agg(F.max("seq")).first()[0] or 0
-
-        appearances = first_listing_rows(
-            P.project_partners(good).join(numbered.select("page_id", "seq"), "page_id")
-        ).join(listings.select("seq", "fetched_at"), "seq")
-        previous = _latest_open(read_log(spark, open_log, OPEN, before=batch_id))
-        carried = previous.select(
-            F.col("partner_id").alias("id"),
-            F.col("last_seq").alias("seq"),
-            "name",
-            "status",
-            "start_date",
-            F.col("valid_from").alias("fetched_at"),
-        )
-        rows = appearances.select("id", "seq", "name", "status", "start_date", "fetched_at").unionByName(carried)
-        values = F.struct("name", "status", "start_date")
-        w = Window.partitionBy("id").orderBy("seq")
-        starts = rows.withColumn(
-            "_new",
-            F.when(
-                (F.lag("seq").over(w) == F.col("seq") - 1) & F.lag(values).over(w).eqNullSafe(values), F.lit(0)
-            ).otherwise(F.lit(1)),
-        ).withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        runs = starts.groupBy("id", "_run").agg(
-            F.max("seq").alias("last_seq"),
-            F.min_by(F.struct(values.alias("v"), F.col("fetched_at").alias("valid_from")), "seq").alias("_f"),
-        )
-        runs = runs.select(
-            F.col("id").alias("partner_id"), "_f.v.name", "_f.v.status", "_f.v.start_date", "_f.valid_from", "last_seq"
-        ).persist()
-        marker = spark.createDataFrame([(None, None, None, None, None, newest)], OPEN)
-        still_open = runs.where(F.col("last_seq") == F.lit(newest)).select(*OPEN.names)
-        write_batch(still_open.unionByName(marker), open_log, batch_id)
-        ended = runs.where(F.col("last_seq") < F.lit(newest)).join(
-            listings.select((F.col("seq") - 1).alias("last_seq"), F.col("fetched_at").alias("valid_to")), "last_seq"
-        )
-        write_batch(ended.select(*CLOSED.names), closed_log, batch_id)
-        runs.unpersist()
-        good.unpersist()
+        try:
+            write_batch(good.select(*LISTINGS.names), f"{log_root}/listings", batch_id)
+            write_batch(P.project_partners(good).select(*PARTNERS.names), f"{log_root}/partners", batch_id)
+        finally:
+            good.unpersist()
 
     return run_batches(pages, on_batch, checkpoint, "partner_history", available_now)
 
 
 def read_partner_history(spark: SparkSession, log_root: str) -> DataFrame:
     """The history so far: closed versions and the open ones (``valid_to`` NULL)."""
-    closed = read_log(spark, f"{log_root}/closed", CLOSED).drop(BATCH)
-    open_now = _latest_open(read_log(spark, f"{log_root}/open", OPEN)).select(
-        *[f.name for f in _VALUES], F.lit(None).cast("timestamp_ntz").alias("valid_to")
+    return partner_versions(
+        read_log(spark, f"{log_root}/listings", LISTINGS), read_log(spark, f"{log_root}/partners", PARTNERS)
     )
-    return closed.unionByName(open_now).orderBy("partner_id", "valid_from")

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lendscope.operators.links import accepted_links, rejected_records
 from lendscope.plans import loads, reports
 from lendscope.schemas import LENDER_SNAPSHOT, LOAN_COLUMNS, LOAN_LENDERS, LOANS, PAGES
 from lendscope.sources.tables import read_table
@@ -106,25 +107,38 @@ def test_snapshot_ingest_survives_restarts(spark, data_root, folder):
     snapshot = read_table(spark, d, "lender_snapshot")
     stored = read_table(spark, d, "loan_lenders")
     work = tempfile.mkdtemp(prefix="stream-snapshot-")
-    # Files land in snapshot order: consecutive ranges of positions.
+    # Consecutive ranges of positions; the last one lands first.
     n = snapshot.count()
     bounds = [0, n // 3, n // 2, (3 * n) // 4, n]
     ordered = snapshot.withColumn("_r", F.row_number().over(Window.orderBy("pos")) - 1)
-    for step in range(4):
+    for step in reversed(range(4)):
         part = ordered.where((F.col("_r") >= bounds[step]) & (F.col("_r") < bounds[step + 1])).drop("_r")
         _land(part, f"{work}/snapshot", f"part{step}")
         ingest.ingest_lender_snapshot(
             stream_folder(spark, f"{work}/snapshot/*", LENDER_SNAPSHOT, max_files_per_trigger=1),
-            stored,
-            f"{work}/added",
-            f"{work}/rejects",
+            f"{work}/records",
             f"{work}/ck",
         ).awaitTermination()
     added, rejected = loads.load_links(snapshot, stored)
-    got = ingest.read_added_links(spark, f"{work}/added")
+    decided = ingest.decide_logged_records(spark, f"{work}/records", stored)
+    got = accepted_links(decided)
     assert got.count() == got.distinct().count()
     assert _rows(got) == _rows(added)
-    assert _rows(ingest.read_link_rejects(spark, f"{work}/rejects")) == _rows(rejected)
+    assert _rows(rejected_records(decided)) == _rows(rejected)
+
+
+def test_snapshot_records_apply_in_file_order_whatever_lands_first(spark):
+    # Made-up records of one loan: the second position lands before the first.
+    records = [(0, '{"loan_id": 1, "lender_ids": ["a", "b"]}'), (1, '{"loan_id": 1, "lender_ids": ["b"]}')]
+    stored = spark.createDataFrame([], LOAN_LENDERS)
+    work = tempfile.mkdtemp(prefix="stream-snapshot-order-")
+    for row in reversed(records):
+        _land(spark.createDataFrame([row], LENDER_SNAPSHOT), f"{work}/snapshot", f"part{row[0]}")
+        ingest.ingest_lender_snapshot(
+            stream_folder(spark, f"{work}/snapshot/*", LENDER_SNAPSHOT), f"{work}/records", f"{work}/ck"
+        ).awaitTermination()
+    added = accepted_links(ingest.decide_logged_records(spark, f"{work}/records", stored))
+    assert _rows(added) == [(1, "a"), (1, "b")]
 
 
 def test_compacted_sink_reads_the_same(spark, data_root):
@@ -153,11 +167,11 @@ def test_partner_history_stream_survives_restarts(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     pages = read_table(spark, d, "partner_pages")
     work = tempfile.mkdtemp(prefix="stream-partners-")
-    # Listings land in fetch order, a few at a time.
+    # A few listings at a time; the latest ones land first.
     ordered = pages.withColumn("_r", F.row_number().over(Window.orderBy("fetched_at", "page_id")) - 1)
     n = pages.count()
     bounds = [0, 1, n // 2, n // 2 + 1, n]
-    for step in range(4):
+    for step in reversed(range(4)):
         part = ordered.where((F.col("_r") >= bounds[step]) & (F.col("_r") < bounds[step + 1])).drop("_r")
         _land(part, f"{work}/pages", f"part{step}")
         partner_stream.maintain_partner_history(
