@@ -3,16 +3,9 @@
 ``percentile_disc`` and ``percentile`` keep every value of a group in one
 aggregation buffer, and a window ranks a whole group in one task. With one
 country holding a large share of the loans, both put that share on a single
-task. ``exact_lower_percentiles`` instead
-
-1. brackets each requested rank with ``percentile_approx`` (a mergeable
-   sketch with a guaranteed rank error of ``n / accuracy``),
-2. counts, per group, the values below the bracket (a plain aggregate), and
-3. splits the bracket -- a fraction of about ``6 / accuracy`` of the
-   group -- into equal-width buckets, counts them (a partial aggregate),
-   finds the bucket holding the wanted rank with a window over the bucket
-   counts, and ranks only that bucket's values to pick the exact value (a
-   bucket of equal values gives it directly).
+task. ``exact_lower_percentiles`` instead counts values per bucket of a fixed
+width, which combines before the shuffle, finds the bucket that holds each
+wanted rank from the counts, and looks at single values in those buckets only.
 """
 
 from __future__ import annotations
@@ -26,8 +19,6 @@ from pyspark.sql import functions as F
 from lendscope.operators.keys import join_on_keys
 
 DEFAULT_ACCURACY = 10_000
-# Equal-width buckets a bracket is split into before the final ranking.
-BUCKETS = 10_000
 
 
 def _rank_for(n: Column, p: Fraction) -> Column:
@@ -41,99 +32,45 @@ def exact_lower_percentiles(
     keys: Sequence[str],
     value: str,
     percentiles: dict[str, Fraction | float | str],
-    accuracy: int = DEFAULT_ACCURACY,
+    width: float,
 ) -> DataFrame:
-    """Per group of ``keys``: ``n`` and, for each ``{out: p}``, the smallest value
-    ``v`` with at least ``p`` of the group's non-NULL values ``<= v``.
+    """Per group of ``keys``: ``n``, ``mean`` and, for each ``{out: p}``, the smallest
+    value ``v`` with at least ``p`` of the group's non-NULL values ``<= v``.
 
+    ``width`` is the size of a bucket. A group should span many buckets, yet few
+    enough for one task to sum up their counts; it never changes the result.
     NULL keys form groups (matched null-safely); NULL values are ignored.
     """
     keys = list(keys)
-    fracs = {out: Fraction(str(p)).limit_denominator(1_000_000) for out, p in percentiles.items()}
-    values = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    margin = Fraction(3, accuracy)
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, (out, p) in enumerate(fracs.items()):
-        lo_p = float(max(Fraction(0), p - margin))
-        hi_p = float(min(Fraction(1), p + margin))
-        aggs.append(F.percentile_approx("_v", lo_p, accuracy).alias(f"_lo{i}"))
-        aggs.append(F.percentile_approx("_v", hi_p, accuracy).alias(f"_hi{i}"))
-    brackets = values.groupBy(*keys).agg(*aggs)
-    for i, (out, p) in enumerate(fracs.items()):
-        brackets = brackets.withColumn(f"_k{i}", _rank_for(F.col("_n"), p))
-
-    joined = join_on_keys(values, brackets, keys)
-    # Per percentile: values strictly below the bracket are counted, values
-    # inside it are kept for the final exact ranking.
-    below = joined.groupBy(*keys).agg(
-        *[
-            F.count(F.when(F.col("_v") < F.col(f"_lo{i}"), 1)).alias(f"_below{i}")
-            for i in range(len(fracs))
-        ]
+    fracs = [Fraction(str(p)).limit_denominator(1_000_000) for p in percentiles.values()]
+    values = df.where(F.col(value).isNotNull()).select(
+        *keys, F.col(value).alias("_v"), F.floor(F.col(value) / F.lit(width)).alias("_b")
     )
-    result = join_on_keys(brackets, below, keys)
-    # One pass over the values: each is tagged with every bracket it falls
-    # in, and ranked within its (group, percentile) bracket.
-    tags = F.filter(
-        F.array(
-            *[
-                F.when((F.col("_v") >= F.col(f"_lo{i}")) & (F.col("_v") <= F.col(f"_hi{i}")), F.lit(i))
-                for i in range(len(fracs))
-            ]
-        ),
-        lambda x: x.isNotNull(),
+    group = Window.partitionBy(*keys)
+    buckets = (
+        values.groupBy(*keys, "_b")
+        .agg(F.count(F.lit(1)).alias("_c"), F.sum("_v").alias("_s"))
+        .withColumn("_before", F.sum("_c").over(group.orderBy("_b")) - F.col("_c"))
+        .withColumn("n", F.sum("_c").over(group))
+        .withColumn("mean", F.sum("_s").over(group) / F.col("n"))
     )
-    inside = joined.select(*keys, "_v", F.explode(tags).alias("_p"))
-    wanted = result.select(
-        *keys,
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("_p"),
-                        (F.col(f"_k{i}") - F.col(f"_below{i}")).alias("_t"),
-                        F.col(f"_lo{i}").alias("_blo"),
-                        F.col(f"_hi{i}").alias("_bhi"),
-                    )
-                    for i in range(len(fracs))
-                ]
-            )
-        ).alias("_w"),
-    ).select(*keys, "_w._p", "_w._t", "_w._blo", "_w._bhi")
-    # Narrow each bracket further with equal-width buckets: counts per bucket
-    # are a partial aggregate, a window over at most BUCKETS rows per bracket
-    # finds the bucket holding the target rank, and only that bucket's values
-    # are ranked. A bucket of equal values needs no ranking at all.
-    width = F.col("_bhi") - F.col("_blo")
-    bucket = F.when(width <= 0, F.lit(0)).otherwise(
-        F.least(F.lit(BUCKETS - 1), F.floor((F.col("_v") - F.col("_blo")) / width * F.lit(BUCKETS)))
-    ).cast("int")
-    tagged = join_on_keys(inside, wanted, [*keys, "_p"]).withColumn("_b", bucket)
-    hist = tagged.groupBy(*keys, "_p", "_b").agg(
-        F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax"), F.first("_t").alias("_t")
+    # The rank to look for inside the bucket; null in all other buckets.
+    inside = [_rank_for(F.col("n"), p) - F.col("_before") for p in fracs]
+    ranks = F.array(*[F.when((k >= 1) & (k <= F.col("_c")), k) for k in inside])
+    wanted = buckets.select(*keys, "_b", "n", "mean", F.posexplode(ranks).alias("_p", "_k")).where("_k IS NOT NULL")
+    # Equal values are counted first, so ties cost one row.
+    ties = join_on_keys(values, wanted.select(*keys, "_b").distinct(), [*keys, "_b"]).groupBy(*keys, "_b", "_v").agg(
+        F.count(F.lit(1)).alias("_c")
     )
-    wb = Window.partitionBy(*keys, "_p").orderBy("_b")
-    located = (
-        hist.withColumn("_before", F.coalesce(F.sum("_c").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .where((F.col("_before") < F.col("_t")) & (F.col("_t") <= F.col("_before") + F.col("_c")))
-        .select(*keys, "_p", "_b", (F.col("_t") - F.col("_before")).alias("_t2"), "_bmin", "_bmax")
+    upto = ties.withColumn("_upto", F.sum("_c").over(Window.partitionBy(*keys, "_b").orderBy("_v")))
+    found = join_on_keys(upto, wanted, [*keys, "_b"]).where(
+        (F.col("_k") <= F.col("_upto")) & (F.col("_k") > F.col("_upto") - F.col("_c"))
     )
-    uniform = located.where(F.col("_bmin") == F.col("_bmax")).select(*keys, "_p", F.col("_bmin").alias("_v"))
-    mixed = located.where(F.col("_bmin") != F.col("_bmax")).select(*keys, "_p", "_b", "_t2")
-    in_bucket = join_on_keys(tagged.select(*keys, "_p", "_b", "_v"), mixed, [*keys, "_p", "_b"])
-    w = Window.partitionBy(*keys, "_p").orderBy("_v")
-    ranked = (
-        in_bucket.withColumn("_r", F.row_number().over(w))
-        .where(F.col("_r") == F.col("_t2"))
-        .select(*keys, "_p", "_v")
-    )
-    picked = (
-        uniform.unionByName(ranked)
-        .groupBy(*keys)
-        .agg(*[F.max(F.when(F.col("_p") == i, F.col("_v"))).alias(out) for i, out in enumerate(fracs)])
+    return found.groupBy(*keys).agg(
+        F.max("n").alias("n"),
+        F.max("mean").alias("mean"),
+        *[F.max(F.when(F.col("_p") == i, F.col("_v"))).alias(out) for i, out in enumerate(percentiles)],
     )
-    result = join_on_keys(result, picked, keys, "left")
-    return result.select(*keys, F.col("_n").alias("n"), *fracs.keys())
 
 
 def approx_percentiles(

@@ -161,21 +161,12 @@ def time_to_fund_by_country(loans: DataFrame, status: str = FUNDED) -> DataFrame
         F.year("posted_date").alias("year"),
         fractional_days("funded_date", "posted_date").alias("days"),
     )
-    means = values.groupBy("country", "year").agg(F.avg("days").alias("mean_days"))
-    pct = exact_lower_percentiles(
-        values, ["country", "year"], "days", {"median_days": "1/2", "p90_days": "9/10"}
+    minute = 1 / 1440
+    found = exact_lower_percentiles(
+        values, ["country", "year"], "days", {"median_days": "1/2", "p90_days": "9/10"}, minute
     )
-    return (
-        join_on_keys(pct, means, ["country", "year"])
-        .select(
-            "country",
-            "year",
-            F.col("n").alias("loans"),
-            "mean_days",
-            "median_days",
-            "p90_days",
-        )
-        .orderBy(F.asc_nulls_last("country"), "year")
+    return found.select(
+        "country", "year", F.col("n").alias("loans"), F.col("mean").alias("mean_days"), "median_days", "p90_days"
     )
 
 

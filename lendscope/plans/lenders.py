@@ -318,21 +318,16 @@ def lender_two_hop_reach(links: DataFrame) -> DataFrame:
     )
 
 
-def _most_popular_loans(edges: DataFrame, rounds: int) -> DataFrame:
-    """``(lender_id, loan_id)``: each lender's ``rounds`` most popular loans
+def _most_popular_loans(edges: DataFrame, top: int) -> DataFrame:
+    """``(lender_id, loan_id)``: each lender's ``top`` most popular loans
     (by lenders per loan, ties to the higher loan id).
 
-    One ``max`` aggregate per round, each combining map-side, so a lender
-    with a large share of all links never has its links ranked in one task.
+    The filter on the row number lets Spark keep only each task's leaders
+    before the shuffle, so a lender with a large share of all links never has
+    them ranked in one task.
     """
-    picked = None
-    for _ in range(rounds):
-        rest = edges if picked is None else edges.join(picked, ["lender_id", "loan_id"], "left_anti")
-        best = rest.groupBy("lender_id").agg(F.max(F.struct("pop", "loan_id")).alias("_m")).select(
-            "lender_id", F.col("_m.loan_id").alias("loan_id")
-        )
-        picked = best if picked is None else picked.unionByName(best)
-    return picked
+    order = Window.partitionBy("lender_id").orderBy(F.desc("pop"), F.desc("loan_id"))
+    return edges.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= top).select("lender_id", "loan_id")
 
 
 def co_lending_pairs(links: DataFrame, min_shared: int = 5) -> DataFrame:

@@ -286,65 +286,28 @@ def partner_versions(listings: DataFrame, partners: DataFrame) -> DataFrame:
 def partner_status_asof_loans(loans: DataFrame, history: DataFrame) -> DataFrame:
     """Each loan with its partner's name and status as listed when it was posted.
 
-    The history is turned into intervals that cover all time per partner:
-    each version's own ``[valid_from, valid_to)``, and every gap (before the
-    first version, between versions, after the last one ends) mapped to the
-    partner's earliest version. Loans then match exactly one interval with an
-    equi-join on the partner id plus a range filter; the history has one row
-    per partner version, so each loan meets only its partner's few intervals.
+    A partner's versions (at most one per listing) travel as one array, so each
+    loan meets one row. A loan posted while no version was valid, or at an
+    unknown time, takes the partner's earliest version.
     """
-    w = Window.partitionBy("partner_id").orderBy("valid_from")
-    versions = history.select(
-        "partner_id",
-        "valid_from",
-        "valid_to",
-        F.col("name").alias("partner_name"),
-        F.col("status").alias("partner_status"),
-        F.first(F.struct("name", "status")).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_earliest"),
-        F.lead("valid_from").over(w).alias("_next_from"),
+    versions = history.groupBy("partner_id").agg(
+        F.array_sort(F.collect_list(F.struct("valid_from", "valid_to", "name", "status"))).alias("_versions")
     )
-    own = versions.select(
-        "partner_id", F.col("valid_from").alias("_lo"), F.col("valid_to").alias("_hi"), "partner_name", "partner_status"
+    posted = F.col("posted_date")
+    valid = F.filter(
+        "_versions",
+        lambda v: (v["valid_from"] <= posted) & (v["valid_to"].isNull() | (posted < v["valid_to"])),
     )
-    gap_after = versions.where(
-        F.col("valid_to").isNotNull()
-        & (F.col("_next_from").isNull() | (F.col("_next_from") > F.col("valid_to")))
-    ).select(
-        "partner_id",
-        F.col("valid_to").alias("_lo"),
-        F.col("_next_from").alias("_hi"),
-        F.col("_earliest.name").alias("partner_name"),
-        F.col("_earliest.status").alias("partner_status"),
-    )
-    firsts = versions.groupBy("partner_id").agg(
-        F.min("valid_from").alias("_hi"), F.first("_earliest").alias("_e")
-    )
-    before = firsts.select(
-        "partner_id",
-        F.lit(None).cast("timestamp_ntz").alias("_lo"),
-        "_hi",
-        F.col("_e.name").alias("partner_name"),
-        F.col("_e.status").alias("partner_status"),
-    )
-    intervals = own.unionByName(gap_after).unionByName(before)
-    base = loans.where(F.col("partner_id").isNotNull()).select("id", "partner_id", "posted_date")
-    in_range = (F.col("_lo").isNull() | (F.col("posted_date") >= F.col("_lo"))) & (
-        F.col("_hi").isNull() | (F.col("posted_date") < F.col("_hi"))
-    )
-    matched = base.join(intervals, "partner_id").where(in_range)
-    # A NULL posting time matches no interval: it takes the earliest version.
-    undated = base.where(F.col("posted_date").isNull()).join(
-        firsts.select("partner_id", F.col("_e.name").alias("partner_name"), F.col("_e.status").alias("partner_status")),
-        "partner_id",
-        "left",
-    )
-    unlisted = base.where(F.col("posted_date").isNotNull()).join(
-        firsts.select("partner_id"), "partner_id", "left_anti"
-    ).select("id", "partner_id", "posted_date", F.lit(None).cast("string").alias("partner_name"), F.lit(None).cast("string").alias("partner_status"))
-    cols = ["id", "partner_id", "posted_date", "partner_name", "partner_status"]
+    listed = F.coalesce(F.get(valid, F.lit(0)), F.get("_versions", F.lit(0)))
     return (
-        matched.select(*cols)
-        .unionByName(undated.select(*cols))
-        .unionByName(unlisted.select(*cols))
-        .orderBy("id")
+        loans.where(F.col("partner_id").isNotNull())
+        .select("id", "partner_id", "posted_date")
+        .join(versions, "partner_id", "left")
+        .select(
+            "id",
+            "partner_id",
+            "posted_date",
+            listed["name"].alias("partner_name"),
+            listed["status"].alias("partner_status"),
+        )
     )

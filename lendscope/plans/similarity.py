@@ -6,9 +6,9 @@ candidates come from locality-sensitive hashing:
 
 1. Signature: for each of ``bands * rows`` hash functions, the smallest hash
    of the lender's loans. Two sets agree on one function with probability
-   equal to their Jaccard similarity. The minimum is an aggregate per
-   (lender, function) that combines map-side, so a lender holding a large
-   share of all links costs one partial row per function and partition.
+   equal to their Jaccard similarity. All minimums come from one aggregate
+   per lender that combines map-side, so a lender holding a large share of
+   all links costs one partial row per partition.
 2. Bands: the signature is cut into ``bands`` groups of ``rows`` values; two
    lenders become candidates when they agree on a whole band. A pair with
    similarity J is found with probability 1 - (1 - J^rows)^bands (0.998 at
@@ -37,21 +37,14 @@ def minhash_bands(
 ) -> DataFrame:
     """``(lender_id, n, band, key)``: each lender with at least ``min_loans``
     distinct loans, its set size and the hash of each band of its signature."""
-    k = bands * rows
     edges = links.select("loan_id", "lender_id").where(
         F.col("loan_id").isNotNull() & F.col("lender_id").isNotNull()
     ).distinct()
-    hashes = F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.xxhash64(F.col("loan_id"), i))
-    signature = (
-        edges.select("lender_id", F.posexplode(hashes).alias("i", "h"))
-        .groupBy("lender_id", "i")
-        .agg(F.min("h").alias("h"), F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= min_loans)
-    )
-    return signature.groupBy("lender_id", F.floor(F.col("i") / rows).cast("int").alias("band")).agg(
-        F.max("n").alias("n"),
-        F.xxhash64(F.array_sort(F.collect_list(F.struct("i", "h")))).alias("key"),
-    )
+    sizes = edges.groupBy("lender_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_loans)
+    lowest = [F.min(F.xxhash64("loan_id", F.lit(i))).alias(f"h{i}") for i in range(bands * rows)]
+    signatures = edges.join(sizes, "lender_id").groupBy("lender_id", "n").agg(*lowest)
+    keys = F.array(*[F.xxhash64(*[f"h{band * rows + i}" for i in range(rows)]) for band in range(bands)])
+    return signatures.select("lender_id", "n", F.posexplode(keys).alias("band", "key"))
 
 
 def lender_similarity(
