@@ -2,6 +2,7 @@
 
     python -m lendscope list
     python -m lendscope run monthly_active_lenders /data/lending --output /data/out/mal --format csv
+    python -m lendscope run load_loans /data/lending --set start=100 --set target=/data/loaded
 
 With ``spark-submit``, pass this module's path as the application. The job
 reads the stored tables under the data folder; its result is shown, or
@@ -37,6 +38,18 @@ def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return dict(sorted(found.items()))
 
 
+def job_options(fn: Callable, settings: list[str]) -> dict[str, int | str]:
+    """``name=value`` texts as keyword arguments of a job."""
+    known = dict(list(inspect.signature(fn).parameters.items())[2:])
+    options = {}
+    for setting in settings:
+        name, _, value = setting.partition("=")
+        if name not in known:
+            raise ValueError(f"unknown option {name!r}; {fn.__name__} takes {', '.join(known) or 'none'}")
+        options[name] = int(value) if "int" in str(known[name].annotation) else value
+    return options
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="lendscope", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -44,6 +57,7 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("data_dir", help="folder holding <table>.parquet for each stored table")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an option of the job")
     run.add_argument("--output", help="where to write the result; shown when absent")
     run.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     run.add_argument("--show", type=int, default=20, help="rows to show without --output")
@@ -57,8 +71,12 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see 'list'")
+    try:
+        options = job_options(jobs[args.job], args.set)
+    except ValueError as error:
+        parser.error(str(error))
     spark = build_session(f"lendscope-{args.job}")
-    result = jobs[args.job](spark, args.data_dir)
+    result = jobs[args.job](spark, args.data_dir, **options)
     if args.output is None:
         result.show(args.show, truncate=False)
     elif args.format == "csv":

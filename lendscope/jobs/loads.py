@@ -15,13 +15,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendscope.operators.links import decide_link_records
 from lendscope.plans import loads, refresh, reports
 from lendscope.schemas import LOAN_COLUMNS, PARTNER_COLUMNS
 from lendscope.session import new_work_dir
 from lendscope.sinks.append import LoadError, append_checked, assert_keys, stage
 from lendscope.sinks.csv import write_report_csv
 from lendscope.sources.pages import partner_listing
-from lendscope.sources.tables import read_paths, read_table, table_path
+from lendscope.sources.snapshot import read_snapshot_file, snapshot_records
+from lendscope.sources.tables import STORED, read_paths, read_table, table_path
 
 log = logging.getLogger("lendscope.loads")
 
@@ -54,17 +56,18 @@ def run_loan_load(
 
 
 def run_link_load(
-    snapshot: DataFrame, table_paths: list[str], append_path: str, work_dir: str
+    records: DataFrame, table_paths: list[str], append_path: str, work_dir: str
 ) -> DataFrame:
-    """Snapshot load into the links stored at ``table_paths``; returns the added pairs.
+    """Load snapshot records ``(pos, loan_id, lender_ids)`` into the links stored
+    at ``table_paths``; returns the added pairs.
 
     Decisions are staged before anything is appended, so the rejects log and
     the append see the same state even when ``append_path`` is part of the
     table being read.
     """
-    spark = snapshot.sparkSession
+    spark = records.sparkSession
     stored = read_paths(spark, table_paths)
-    decisions = stage(loads.link_decisions(snapshot, stored), f"{work_dir}/decisions")
+    decisions = stage(decide_link_records(records, stored), f"{work_dir}/decisions")
     rejected = decisions.where(F.col("decision") != "accepted")
     rejects = stage(
         rejected.select("pos", "loan_id", F.col("decision").alias("reason"), "conflicts"),
@@ -111,32 +114,63 @@ def run_partner_load(
 # ------------------------------------------------------------------- jobs
 
 
-def load_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append new loans from the saved pages, resuming after the highest stored id."""
+def _tables(spark: SparkSession, data_dir: str, name: str, target: str | None, work: str) -> tuple[list[str], str]:
+    """Where the table to load lies, and where its new rows go.
+
+    With ``target``, rows appended by earlier runs into that folder belong to
+    the table. An empty write makes the folder readable before the first run.
+    """
+    stored = table_path(data_dir, name)
+    if target is None:
+        return [stored], f"{work}/{name}"
+    added = f"{target.rstrip('/')}/{name}"
+    spark.createDataFrame([], STORED[name]).write.mode("append").parquet(added)
+    return [stored, added], added
+
+
+def load_loans(
+    spark: SparkSession, data_dir: str, start: int | None = None, end: int | None = None, target: str | None = None
+) -> DataFrame:
+    """Append new loans from the saved pages, resuming after the highest stored id.
+
+    ``start`` and ``end`` bound the ids, both included. With ``target``, new
+    rows go to ``<target>/loans``, and the next run with it resumes after them.
+    """
     work = new_work_dir(spark, "load-loans")
-    return run_loan_load(
-        read_table(spark, data_dir, "loan_pages"),
-        [table_path(data_dir, "loans")],
-        f"{work}/loans",
-        work,
-    )
+    paths, added = _tables(spark, data_dir, "loans", target, work)
+    return run_loan_load(read_table(spark, data_dir, "loan_pages"), paths, added, work, start, end)
 
 
-def load_loan_lenders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the snapshot's links, rejecting whole records that conflict."""
+def load_loan_lenders(
+    spark: SparkSession, data_dir: str, file: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Append the snapshot's links, rejecting whole records that conflict.
+
+    ``file`` names a snapshot file (or a folder of them) to load instead of the
+    stored ``lender_snapshot``. ``target`` is as in :func:`load_loans`.
+    """
     work = new_work_dir(spark, "load-links")
-    return run_link_load(
-        read_table(spark, data_dir, "lender_snapshot"),
-        [table_path(data_dir, "loan_lenders")],
-        f"{work}/loan_lenders",
-        work,
-    )
+    paths, added = _tables(spark, data_dir, "loan_lenders", target, work)
+    if file is None:
+        records = snapshot_records(read_table(spark, data_dir, "lender_snapshot"))
+    else:
+        records = read_snapshot_file(spark, file)
+    return run_link_load(records, paths, added, work)
+
 
+def load_partners(
+    spark: SparkSession, data_dir: str, page_id: int | None = None, target: str | None = None
+) -> DataFrame:
+    """Load a partner listing, the latest fetched one by default, into a new partners table.
 
-def load_partners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the latest fetched partner listing into a new, empty partners table."""
+    With ``target``, the listing is added to the partners loaded there before.
+    """
     work = new_work_dir(spark, "load-partners")
-    return run_partner_load(read_table(spark, data_dir, "partner_pages"), None, f"{work}/partners", work)
+    pages = read_table(spark, data_dir, "partner_pages")
+    if target is None:
+        return run_partner_load(pages, None, f"{work}/partners", work, page_id)
+    _, added = _tables(spark, data_dir, "partners", target, work)
+    return run_partner_load(pages, [added], added, work, page_id)
 
 
 def loan_page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +280,7 @@ def monthly_active_lenders_incremental(spark: SparkSession, data_dir: str) -> Da
     stored_report = stage(reports.monthly_active_lenders(loans, links), f"{work}/report")
     refresh.lender_months(links, loans).write.partitionBy("month").parquet(f"{work}/lender_months")
     added = run_link_load(
-        read_table(spark, data_dir, "lender_snapshot"), [base], f"{work}/loan_lenders", work
+        snapshot_records(read_table(spark, data_dir, "lender_snapshot")), [base], f"{work}/loan_lenders", work
     )
     stored_pairs = spark.read.parquet(f"{work}/lender_months")
     new_pairs = stage(

@@ -53,6 +53,6 @@ def read_snapshot_file(spark: SparkSession, path: str) -> DataFrame:
     files = df.select("_file").distinct().select(
         "_file", (F.dense_rank().over(Window.orderBy("_file")) - 1).cast("bigint").alias("_rank")
     )
-    return df.join(F.broadcast(files), "_file").select(
+    return df.join(files, "_file").select(
         F.shiftleft(F.col("_rank"), 33).bitwiseOR(F.col("_at")).alias("pos"), "loan_id", "lender_ids"
     )

@@ -12,6 +12,7 @@ from lendscope.jobs import loads as jobs
 from lendscope.plans import loads as plans
 from lendscope.session import new_work_dir
 from lendscope.sinks.append import KeyViolation, LoadError
+from lendscope.sources.snapshot import snapshot_records
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -86,9 +87,9 @@ def test_second_link_load_adds_nothing(spark, data_root, tmp_path):
     snap = spark.read.parquet(f"{d}/lender_snapshot.parquet")
     base = f"{d}/loan_lenders.parquet"
     work = new_work_dir(spark, "test-links")
-    first = jobs.run_link_load(snap, [base], f"{work}/appended", f"{work}/one")
+    first = jobs.run_link_load(snapshot_records(snap), [base], f"{work}/appended", f"{work}/one")
     assert first.count() > 0
-    second = jobs.run_link_load(snap, [base, f"{work}/appended"], f"{work}/appended", f"{work}/two")
+    second = jobs.run_link_load(snapshot_records(snap), [base, f"{work}/appended"], f"{work}/appended", f"{work}/two")
     assert second.count() == 0
 
 
