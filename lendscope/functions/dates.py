@@ -48,10 +48,6 @@ def is_funded(status: str = "status", value: str = FUNDED) -> Column:
     return F.col(status) == F.lit(value)
 
 
-def month_start(col: Column | str) -> Column:
-    return F.trunc(F.col(col) if isinstance(col, str) else col, "month")
-
-
 def fractional_days(later: str, earlier: str) -> Column:
     """(later - earlier) in days, with microsecond precision (zone-less)."""
     micros = F.timestamp_diff("MICROSECOND", F.col(earlier), F.col(later))

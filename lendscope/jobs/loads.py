@@ -19,8 +19,9 @@ from lendscope.operators.links import decide_link_records
 from lendscope.plans import loads, refresh, reports
 from lendscope.schemas import LOAN_COLUMNS, PARTNER_COLUMNS
 from lendscope.session import new_work_dir
-from lendscope.sinks.append import LoadError, append_checked, assert_keys, stage
+from lendscope.sinks.append import LoadError, append_checked, assert_keys
 from lendscope.sinks.csv import write_report_csv
+from lendscope.sinks.tables import write_table
 from lendscope.sources.pages import partner_listing
 from lendscope.sources.snapshot import read_snapshot_file, snapshot_records
 from lendscope.sources.tables import STORED, read_paths, read_table, table_path
@@ -48,7 +49,7 @@ def run_loan_load(
     """
     spark = pages.sparkSession
     stored = read_paths(spark, table_paths)
-    rejects = stage(loads.loan_page_rejects(pages), f"{work_dir}/rejects")
+    rejects = write_table(loads.loan_page_rejects(pages), f"{work_dir}/rejects")
     for row in rejects.groupBy("reason").count().collect():
         log.warning("loan load: %d rejected pages or records (%s)", row["count"], row["reason"])
     rows = loads.loan_load_rows(pages, stored, start, end).select(*LOAN_COLUMNS)
@@ -67,9 +68,9 @@ def run_link_load(
     """
     spark = records.sparkSession
     stored = read_paths(spark, table_paths)
-    decisions = stage(decide_link_records(records, stored), f"{work_dir}/decisions")
+    decisions = write_table(decide_link_records(records, stored), f"{work_dir}/decisions")
     rejected = decisions.where(F.col("decision") != "accepted")
-    rejects = stage(
+    rejects = write_table(
         rejected.select("pos", "loan_id", F.col("decision").alias("reason"), "conflicts"),
         f"{work_dir}/rejects",
     )
@@ -79,7 +80,7 @@ def run_link_load(
         "loan_id", F.explode("lender_ids").alias("lender_id")
     )
     added.write.mode("append").parquet(append_path)
-    return stage(added, f"{work_dir}/added")
+    return write_table(added, f"{work_dir}/added")
 
 
 def choose_partner_page(pages: DataFrame, page_id: int | None, good_only: bool) -> DataFrame:
@@ -176,7 +177,7 @@ def load_partners(
 def loan_page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quarantine table of unusable pages and records, and return it."""
     work = new_work_dir(spark, "loan-page-rejects")
-    return stage(loads.loan_page_rejects(read_table(spark, data_dir, "loan_pages")), f"{work}/rejects")
+    return write_table(loads.loan_page_rejects(read_table(spark, data_dir, "loan_pages")), f"{work}/rejects")
 
 
 def lender_snapshot_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,17 +202,17 @@ def upsert_loans_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = loads.upsert_loans(
         read_table(spark, data_dir, "loan_pages"), read_table(spark, data_dir, "loans")
     )
-    return stage(merged, f"{work}/loans")
+    return write_table(merged, f"{work}/loans")
 
 
 def upsert_partners(spark: SparkSession, data_dir: str, page_id: int | None = None) -> DataFrame:
     """Write the partners table merged with the latest good listing, and return it."""
     work = new_work_dir(spark, "upsert-partners")
     chosen = choose_partner_page(read_table(spark, data_dir, "partner_pages"), page_id, good_only=True)
-    rows = stage(loads.partner_rows(chosen), f"{work}/listing")
+    rows = write_table(loads.partner_rows(chosen), f"{work}/listing")
     assert_keys(rows, None, ["id"], "partner listing")
     merged = loads.upsert_partners(read_table(spark, data_dir, "partners"), rows)
-    return stage(merged.select(*PARTNER_COLUMNS), f"{work}/partners")
+    return write_table(merged.select(*PARTNER_COLUMNS), f"{work}/partners")
 
 
 def duplicate_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +233,7 @@ def partner_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the partner history table and return it."""
     work = new_work_dir(spark, "partner-history")
     history = loads.partner_status_history(read_table(spark, data_dir, "partner_pages"))
-    return stage(history, f"{work}/partner_history")
+    return write_table(history, f"{work}/partner_history")
 
 
 def partner_status_asof_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,15 +278,15 @@ def monthly_active_lenders_incremental(spark: SparkSession, data_dir: str) -> Da
     loans = read_table(spark, data_dir, "loans")
     base = table_path(data_dir, "loan_lenders")
     links = read_table(spark, data_dir, "loan_lenders")
-    stored_report = stage(reports.monthly_active_lenders(loans, links), f"{work}/report")
+    stored_report = write_table(reports.monthly_active_lenders(loans, links), f"{work}/report")
     refresh.lender_months(links, loans).write.partitionBy("month").parquet(f"{work}/lender_months")
     added = run_link_load(
         snapshot_records(read_table(spark, data_dir, "lender_snapshot")), [base], f"{work}/loan_lenders", work
     )
     stored_pairs = spark.read.parquet(f"{work}/lender_months")
-    new_pairs = stage(
+    new_pairs = write_table(
         refresh.new_lender_months(refresh.lender_months(added, loans), stored_pairs), f"{work}/new_lender_months"
     )
     new_pairs.write.mode("append").partitionBy("month").parquet(f"{work}/lender_months")
     refreshed = refresh.refresh_monthly_active(stored_report, new_pairs)
-    return stage(refreshed, f"{work}/report_refreshed").orderBy("month")
+    return write_table(refreshed, f"{work}/report_refreshed").orderBy("month")

@@ -10,7 +10,6 @@ from lendscope.functions.dates import (
     CALENDAR_START,
     FUNDED,
     FUNDED_DATE_CUTOFF,
-    day,
     fractional_days,
     funded_on,
     is_funded,

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendscope.functions.dates import FUNDED, FUNDED_DATE_CUTOFF
+from lendscope.functions.dates import FUNDED
 from lendscope.operators.keys import join_on_keys
 from lendscope.operators.lending import dated_links, funded_loans
 from lendscope.operators.shares import share

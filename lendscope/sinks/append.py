@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendscope.sinks.tables import write_table
+
 
 class KeyViolation(ValueError):
     """A batch would break the key of the table it is appended to."""
@@ -57,12 +59,6 @@ def assert_keys(new: DataFrame, existing: DataFrame | None, keys: Sequence[str],
         raise KeyViolation(f"{what}: key check failed ({detail})")
 
 
-def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to a staging folder and return the staged table."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def append_checked(
     new: DataFrame,
     staging_path: str,
@@ -73,7 +69,7 @@ def append_checked(
 ) -> DataFrame:
     """Stage ``new``, check its keys against ``existing``, then append it to
     ``target_path``. Returns the appended rows (read from the staged files)."""
-    staged = stage(new, staging_path)
+    staged = write_table(new, staging_path)
     assert_keys(staged, existing, keys, what)
     staged.write.mode("append").parquet(target_path)
     return staged

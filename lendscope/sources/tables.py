@@ -32,10 +32,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(STORED[name]).parquet(table_path(data_dir, name))
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, n) for n in names]
-
-
 def read_paths(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read one logical table stored as several Parquet locations.
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from lendscope.functions import json as J
 from lendscope.functions.dates import CALENDAR_START, FUNDED, FUNDED_DATE_CUTOFF, funded_on, is_funded
 from lendscope.operators.timeseries import calendar, latest, trailing_series
 from lendscope.sources import pages as P
@@ -181,29 +182,14 @@ def maintain_first_loans(
 ) -> StreamingQuery:
     """Each lender's earliest funded day, revised when earlier loans arrive.
 
-    Batch ``n`` takes each lender's earliest day in the batch and logs it
-    only when it is earlier than what batches before ``n`` logged (or the
-    lender is new). The comparison reads only the log rows of the batch's
-    lenders (a semi-join), not the whole log.
+    Every batch logs the earliest day of each of its lenders and reads nothing
+    back; the earliest one over all batches is taken when the log is read.
     """
-    spark = loans.sparkSession
-    init_log(spark, log, FIRST_LOANS)
+    init_log(loans.sparkSession, log, FIRST_LOANS)
     dated = dated_link_stream(loans, links, status, cutoff)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.groupBy("lender_id").agg(F.min("funded_on").alias("first_loan_on"))
-        known = (
-            read_log(spark, log, FIRST_LOANS, before=batch_id)
-            .join(firsts.select("lender_id"), "lender_id", "left_semi")
-            .groupBy("lender_id")
-            .agg(F.min("first_loan_on").alias("_known"))
-        )
-        earlier = (
-            firsts.join(known, "lender_id", "left")
-            .where(F.col("_known").isNull() | (F.col("first_loan_on") < F.col("_known")))
-            .select("lender_id", "first_loan_on")
-        )
-        write_batch(earlier, log, batch_id)
+        write_batch(batch.groupBy("lender_id").agg(F.min("funded_on").alias("first_loan_on")), log, batch_id)
 
     return run_batches(dated, on_batch, checkpoint, "first_loans", available_now)
 
@@ -237,9 +223,9 @@ def daily_funded_event_time(
     pages is counted once (de-duplicated by id within the watermark).
     """
     records = P.loan_records(P.parse_loan_pages(pages)).select(
-        F.try_variant_get("rec", "$.id", "bigint").alias("id"),
+        J.field(F.col("rec"), "$.id", "bigint").alias("id"),
         F.try_variant_get("rec", "$.status", "string").alias("status"),
-        F.try_variant_get("rec", "$.funded_amount", "int").alias("funded_amount"),
+        J.field(F.col("rec"), "$.funded_amount", "int").alias("funded_amount"),
         F.try_variant_get("rec", "$.funded_date", "timestamp_ntz").cast("timestamp").alias("event_time"),
     )
     funded = (
