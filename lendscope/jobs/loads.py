@@ -185,7 +185,7 @@ def lender_snapshot_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     _, rejected = loads.load_links(
         read_table(spark, data_dir, "lender_snapshot"), read_table(spark, data_dir, "loan_lenders")
     )
-    return rejected.orderBy("pos")
+    return rejected
 
 
 def backfill_missing_loans(spark: SparkSession, data_dir: str) -> DataFrame:

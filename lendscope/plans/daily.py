@@ -199,5 +199,4 @@ def loan_amount_rank_in_country(loans: DataFrame, status: str = FUNDED) -> DataF
     return (
         join_on_keys(base, ranks.withColumn("pct_rank", pct).drop("_size"), [*keys, "loan_amount"])
         .select("id", "country", "year", "loan_amount", "rank", "pct_rank")
-        .orderBy("id")
     )

@@ -161,7 +161,6 @@ def lender_active_spells(
             F.max("funded_on").alias("spell_end"),
             F.sum("n").alias("loans"),
         )
-        .orderBy("lender_id", "spell_no")
     )
 
 

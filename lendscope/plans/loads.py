@@ -142,7 +142,6 @@ def duplicate_page_records(pages: DataFrame) -> DataFrame:
             F.max("fetched_at").alias("last_fetched"),
         )
         .where(F.col("copies") > 1)
-        .orderBy("id")
     )
 
 
@@ -165,7 +164,6 @@ def page_fetch_lag(pages: DataFrame) -> DataFrame:
             "repaired",
         )
         .select("page_id", "fetched_at", "records", "newest_posted", hours.alias("lag_hours"), "repaired")
-        .orderBy("page_id")
     )
 
 

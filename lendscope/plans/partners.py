@@ -114,7 +114,6 @@ def partner_portfolio_summary(loans: DataFrame, partners: DataFrame) -> DataFram
             "first_posted",
             "last_posted",
         )
-        .orderBy("id")
     )
 
 

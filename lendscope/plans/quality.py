@@ -45,7 +45,6 @@ def validate_loans(loans: DataFrame, partners: DataFrame) -> DataFrame:
     )
     return (
         base.select("id", F.explode(broken).alias("rule"))
-        .orderBy("id", "rule")
     )
 
 
@@ -55,7 +54,6 @@ def orphan_links(links: DataFrame, loans: DataFrame) -> DataFrame:
         links.join(loans.select(F.col("id").alias("loan_id")), "loan_id", "left_anti")
         .groupBy("loan_id")
         .agg(F.count(F.lit(1)).alias("links"), F.count_distinct("lender_id").alias("lenders"))
-        .orderBy("loan_id")
     )
 
 
@@ -110,7 +108,6 @@ def lender_count_mismatch(loans: DataFrame, links: DataFrame) -> DataFrame:
             "stored_links",
             (F.col("lender_count").cast("bigint") - F.col("stored_links")).alias("difference"),
         )
-        .orderBy("id")
     )
 
 
@@ -124,7 +121,6 @@ def lender_id_case_collisions(links: DataFrame) -> DataFrame:
         per.withColumn("variants", F.count(F.lit(1)).over(w))
         .where(F.col("variants") > 1)
         .select("lender_id", "normal_id", "variants", "links")
-        .orderBy("normal_id", "lender_id")
     )
 
 
@@ -177,5 +173,4 @@ def api_response_drift(loans: DataFrame) -> DataFrame:
     return (
         with_json.select("id", F.explode(diffs).alias("d"))
         .select("id", "d.column", "d.typed_value", "d.json_value")
-        .orderBy("id", "column")
     )

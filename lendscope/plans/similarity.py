@@ -96,5 +96,4 @@ def lender_similarity(
     return (
         common.select("lender_a", "lender_b", jaccard.cast("double").alias("est_jaccard"))
         .where(F.col("est_jaccard") >= F.lit(min_jaccard))
-        .orderBy("lender_a", "lender_b")
     )
