@@ -28,11 +28,14 @@ def write_report_csv(report: DataFrame, path: str) -> None:
     Fields holding a comma, quote or line break are quoted with quotes
     doubled; outer spaces are kept; NULL is an empty field. Reports are
     bounded (a calendar or a list of groups), so one ordered output file is
-    written from a single partition.
+    written from a single partition, sorted there by the rows' earlier places.
     """
     (
         plain_text_columns(report)
-        .coalesce(1)
+        .withColumn("_place", F.monotonically_increasing_id())
+        .repartition(1)
+        .sortWithinPartitions("_place")
+        .drop("_place")
         .write.mode("errorifexists")
         .option("header", "true")
         .option("encoding", "UTF-8")

@@ -122,3 +122,10 @@ def test_csv_fixture_line(spark):
     out = tempfile.mkdtemp(prefix="csv-line-") + "/r"
     write_report_csv(df, out)
     assert _read_csv(out).splitlines() == ["name,share", '"N/A, x ""y""",0.00000550000000000000']
+
+
+def test_csv_keeps_the_order_of_a_sorted_report(spark):
+    report = spark.range(5000).repartition(7).orderBy("id", ascending=False)
+    out = tempfile.mkdtemp(prefix="csv-order-") + "/r"
+    write_report_csv(report, out)
+    assert _read_csv(out).splitlines() == ["id", *map(str, reversed(range(5000)))]
