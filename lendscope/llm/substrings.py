@@ -1,10 +1,15 @@
 """Removing passages that repeat across documents, by content-defined chunks.
 
-A gear rolling hash over the last 16 characters decides where a chunk ends,
-so chunks depend on the text around them only and an insertion shifts no
-later boundary. Chunks are compared by digest: one that an earlier document
-has too is a repeat. Runs of repeats with enough words are passages; all
-documents but the first lose them.
+Chunks begin at words whose hash is the lowest of some window of words, so
+they depend on the text around them only and an insertion shifts no later
+boundary. Chunks are compared by digest: one that an earlier document has too
+is a repeat. Runs of repeats with enough words are passages; all documents but
+the first lose them.
+
+Every window inside a shared passage picks the same word in both documents.
+The first and last of these words are less than a window away from the
+passage's ends, and all chunks between them are equal: of 50 shared words at
+least 50 - 2 - 2 * 11 = 26 are found, whatever surrounds them.
 """
 
 from __future__ import annotations
@@ -17,40 +22,54 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendscope.llm.hashing import mix
+from lendscope.llm.hashing import mix, word_hashes
 from lendscope.session import new_work_dir
 from lendscope.sinks.tables import write_table
 
-#: A boundary follows one character in 2**6 on average.
-BOUNDARY_BITS = 6
-#: Words in a run of repeated chunks that make a passage. The chunks at a passage's
-#: two ends reach beyond it and don't match, so a passage of 50 words leaves about 30 or more.
+#: A chunk begins in every so many words at least.
+WINDOW = 12
+#: A digest covers this many words from the chunk's start, so that short chunks don't match by chance.
+DIGEST_WORDS = 12
+#: Words in a run of repeated chunks that make a passage; every shared passage of 50 words leaves as many.
 PASSAGE_WORDS = 25
 
-_GEAR = (mix(np.arange(1, 257).astype(np.uint64)) >> np.uint64(48)).astype(np.uint16)
 
+def _slide(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
+    """``pick`` over each ``WINDOW`` consecutive values."""
+    width = 1
+    while width < WINDOW:
+        step = min(width, WINDOW - width)
+        values = pick(values[:-step], values[step:])
+        width += step
+    return values
 
-def boundaries(points: np.ndarray) -> np.ndarray:
-    """Where the chunks of a text end, from its code points."""
-    rolled = _GEAR[(points ^ (points >> 8)) & 255]
-    for shift in (1, 2, 4, 8):  # doubles the window, up to 16 characters
-        rolled[shift:] += rolled[:-shift] << np.uint16(shift)
-    ends = np.flatnonzero(rolled >> np.uint16(16 - BOUNDARY_BITS) == 0) + 1
-    if not len(ends) or ends[-1] != len(points):
-        ends = np.append(ends, len(points))
-    return ends
+
+def boundaries(words: np.ndarray) -> np.ndarray:
+    """Numbers of the words that begin a chunk, from the hashes of a text's words."""
+    pairs = words.copy()
+    pairs[:-1] += words[1:] << np.uint64(1)
+    pairs = mix(pairs)
+    if len(pairs) < WINDOW:
+        return np.zeros(0, np.int64)
+    lowest = np.pad(_slide(pairs, np.minimum), WINDOW - 1)
+    # The highest of the lowest values around a word is its own if it is the lowest of a window.
+    return np.flatnonzero(_slide(lowest, np.maximum) == pairs)
 
 
 def chunks(text: str) -> Iterator[tuple[int, int, int]]:
     """``(start, words, digest)`` of each chunk of a text that isn't empty."""
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    ends = boundaries(points)
-    white = (points == 32) | ((points >= 9) & (points <= 13))
-    words = np.concatenate([[0], np.cumsum(~white[1:] & white[:-1]), [0]])
-    start = 0
-    for end in ends.tolist():
-        yield start, int(words[end - 1] - words[start]), xxhash.xxh3_64_intdigest(points[start:end]) - (1 << 63)
-        start = end
+    white = np.concatenate([[True], (points == 32) | ((points >= 9) & (points <= 13)), [True]])
+    starts, ends = np.flatnonzero(white[:-1] & ~white[1:]), np.flatnonzero(~white[:-1] & white[1:])
+    first = boundaries(word_hashes([text.encode("utf-8", "surrogatepass")])[0])
+    first = np.concatenate([[0], first[first > 0]])
+    after = np.append(first[1:], len(starts))
+    begin = np.append(0, starts[first[1:]])
+    end = np.append(begin[1:], len(points))
+    reach = np.maximum(end, np.append(ends, len(points))[np.minimum(first + DIGEST_WORDS - 1, len(ends))])
+    data = memoryview(points).cast("B")
+    for start, stop, words in zip(begin.tolist(), reach.tolist(), (after - first).tolist(), strict=True):
+        yield start, words, xxhash.xxh3_64_intdigest(data[4 * start : 4 * stop]) - (1 << 63)
 
 
 def _chunk_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

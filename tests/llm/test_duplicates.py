@@ -78,6 +78,18 @@ def test_passages_are_cut_from_later_documents_only(spark):
     assert substrings.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_every_passage_of_fifty_words_is_found(spark):
+    rows = []
+    for k in range(400):
+        shared = prose(50, 1000 + k)
+        rows += [(2 * k, f"{prose(30, 2000 + k)} {shared} {prose(30, 3000 + k)}", "x"),
+                 (2 * k + 1, f"{prose(41, 4000 + k)}\n{shared}\n{prose(20, 5000 + k)}", "x")]
+    found = substrings.repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id, r.first_doc_id) for r in found) == [(2 * k + 1, 2 * k) for k in range(400)]
+    for r in found:
+        assert rows[r.doc_id][1][r.start : r.start + r.size] in rows[r.first_doc_id][1]
+
+
 def plain_distance(item, words):
     row = [0] * (len(words) + 1)
     for i, a in enumerate(item, 1):
