@@ -170,10 +170,19 @@ def _regions(nodes: DataFrame) -> DataFrame:
     shallow = counted(trees.select("set_id", F.xxhash64("tree", label(1)).alias("region"), label(2).alias("deeper")))
     crowded = shallow.where(F.col("n") > REGION_NODES)
     deep = counted(crowded.select("set_id", F.xxhash64("region", "deeper").alias("region")))
-    # All labels alike: blocks by the name of the set, which is as good as random.
-    blocks = F.when(F.col("n") > REGION_NODES, F.pmod(F.xxhash64("set_id"), F.ceil(F.col("n") / REGION_NODES)))
+    # All labels alike: blocks that differ from tree to tree, joined by a text that is in all of them.
+    blocks = F.ceil(F.col("n") / REGION_NODES)
+    block = F.pmod(F.xxhash64("set_id", "region"), blocks)
+    shared = deep.where(F.col("n") > REGION_NODES).groupBy("region").agg(F.min("set_id").alias("shared"))
+    deep = deep.join(shared, "region", "left").select(
+        "set_id",
+        "region",
+        F.explode(
+            F.when(F.col("set_id") == F.col("shared"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(block))
+        ).alias("block"),
+    )
     return shallow.where(F.col("n") <= REGION_NODES).select("set_id", "region").unionByName(
-        deep.select("set_id", F.xxhash64("region", F.coalesce(blocks, F.lit(0))).alias("region"))
+        deep.select("set_id", F.xxhash64("region", "block").alias("region"))
     )
 
 

@@ -46,6 +46,15 @@ def test_groups_match_all_pairs(spark):
     }
 
 
+def test_a_crowd_of_copies_is_one_group(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "REGION_NODES", 200)
+    # Made-up texts that differ in one number.
+    form = prose(400, 5)
+    rows = [(i, f"{form} {i} {form[::-1]}", "x") for i in range(300)]
+    found = neardup.near_duplicates(spark.createDataFrame(rows, SCHEMA))
+    assert {r.component_id for r in found.collect()} == {0}
+
+
 def test_one_row_stays_of_repeated_rows(spark):
     # Made-up rows: the same row twice, an id with two texts, a missing id.
     rows = [(1, prose(50, 1), "x")] * 2 + [(2, prose(50, 2), "x"), (2, prose(50, 3), "x"), (None, prose(50, 4), "x")]
