@@ -11,6 +11,8 @@ group is a connected component of links.
    to all eight labels, so depth follows density. In each region a node is
    compared with its most similar neighbours by signature.
 3. Candidates are confirmed on their full shingle sets.
+4. Nodes of one region that are still in different groups are all compared,
+   so no link is lost to closer neighbours or to the blocks of a crowd.
 
 At a similarity of 0.8 a pair shares a region of some tree with probability
 1 - (1 - 0.8**4)**16 = 0.9998, and more above it.
@@ -38,6 +40,8 @@ REGION_NODES = 2048
 NEIGHBOURS = 4
 #: Nodes of a region this small are all compared with each other.
 SMALL_REGION = 5
+#: Regions that hold several groups are compared in cells of this many nodes a side.
+CELL_NODES = 512
 #: How far a signature's estimate may fall below the threshold: over four standard deviations at 0.8.
 SLACK = 0.16
 
@@ -186,6 +190,90 @@ def _regions(nodes: DataFrame) -> DataFrame:
     )
 
 
+def _links_between_groups(least: float, percent: int):
+    """Links that join different groups of a cell, from rows sorted by cell."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_regions(batches):
+            names = table.column("set_id").combine_chunks()
+            group = table.column("group").combine_chunks().dictionary_encode().indices.to_numpy().copy()
+            labels = table.column("labels").combine_chunks().flatten().to_numpy()
+            regions, labels = labels.reshape(-1, 2 * TREES)[:, ::2], labels.view(np.uint16).reshape(-1, _N)
+            sets = table.column("shingles").combine_chunks()
+            size = sets.value_lengths().to_numpy()
+            ends = np.cumsum(size)
+            values = sets.flatten().to_numpy().view(np.uint64)
+            tree, asks = table.column("tree").to_numpy(), table.column("asks").to_numpy()
+            cell = table.column("region").to_numpy()
+            edges = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1], [True]]))
+            found = []
+            for start, end in zip(edges[:-1], edges[1:], strict=True):
+                own = group[start:end]
+                others = np.flatnonzero(~asks[start:end])
+                for x in np.flatnonzero(asks[start:end]):
+                    at = others[own[others] != own[x]]
+                    alike = (labels[start + at] == labels[start + x]).sum(axis=1)
+                    # A pair is looked at in the first tree where it shares a region.
+                    before = slice(0, tree[start])
+                    known = (regions[start + at, before] == regions[start + x, before]).any(axis=1)
+                    order = np.argsort(-alike, kind="stable")
+                    at = at[order[((alike >= least) & ~known)[order]]]
+                    mine = values[ends[start + x] - size[start + x] : ends[start + x]]
+                    while len(at):
+                        now, at = at[:16], at[16:]
+                        theirs = np.concatenate([values[ends[k] - size[k] : ends[k]] for k in start + now])
+                        place = np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)
+                        sizes = size[start + now]
+                        shared = np.add.reduceat((mine[place] == theirs).astype(np.int64), np.cumsum(sizes) - sizes)
+                        for y in now[100 * shared >= percent * (sizes + len(mine) - shared)]:
+                            if own[y] != own[x]:
+                                found.append((start + x, start + y))
+                                own[own == own[y]] = own[x]
+                        at = at[own[at] != own[x]]
+            left, right = np.array(found, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([names.take(pa.array(left)), names.take(pa.array(right))], names=["a", "b"])
+
+    return run
+
+
+def _missing_links(
+    nodes: DataFrame, groups: DataFrame, prints: DataFrame, texts: DataFrame, width: int, percent: int
+) -> DataFrame:
+    """Links ``(a, b)`` that join what ``groups`` keeps apart, among all nodes that share a region."""
+    trees = F.posexplode(F.transform(F.sequence(F.lit(1), F.lit(2 * TREES), F.lit(2)), lambda k: F.element_at("labels", k)))
+    members = (
+        nodes.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+        .select("set_id", F.coalesce("root", "set_id").alias("group"), trees.alias("tree", "label"))
+        .select("set_id", "group", "tree", F.xxhash64("tree", "label").alias("region"))
+    )
+    # All but the largest group of a region ask; every pair of two groups has one who does.
+    mixed = (
+        members.groupBy("region", "group").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("region")
+        .agg(F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("group", F.struct("n", "group")).alias("largest"))
+        .where((F.col("n") > F.col("most")) & (F.col("n") <= REGION_NODES))
+    )
+    rows = members.join(mixed, "region")
+    across, down = F.ceil(F.col("n") / CELL_NODES), F.ceil((F.col("n") - F.col("most")) / CELL_NODES)
+
+    def dealt(rows: DataFrame, asks: bool) -> DataFrame:
+        count, other = (down, across) if asks else (across, down)
+        own = F.pmod(F.xxhash64("set_id", "region"), count)
+        rows = rows.select("set_id", "group", "tree", "region", own.alias("own"), F.explode(F.sequence(F.lit(0), other - 1)).alias("other"))
+        cell = ("region", "own", "other") if asks else ("region", "other", "own")
+        return rows.select("set_id", "group", "tree", F.xxhash64(*cell).alias("region"), F.lit(asks).alias("asks"))
+
+    cells = dealt(rows, False).unionByName(dealt(rows.where("group != largest"), True)).checkpoint()
+    sets = _sets(cells.select("set_id").distinct(), prints, texts, width)
+    return (
+        cells.join(sets.join(nodes, "set_id"), "set_id")
+        .repartition("region")
+        .sortWithinPartitions("region")
+        .select("region", "set_id", "group", "tree", "asks", "labels", "shingles")
+        .mapInArrow(_links_between_groups(_N * (percent / 100 - SLACK), percent), "a binary, b binary")
+    )
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, text_hash, n_shingles, component_id, kept)``, a row per row of ``docs``.
 
@@ -223,6 +311,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
     linked = _confirm(pairs, prints, texts, width, percent)
     groups = connected_components(linked, "a", "b")
+    missing = _missing_links(nodes, groups, prints, texts, width, percent).checkpoint()
+    if not missing.isEmpty():
+        groups = connected_components(groups.toDF("a", "b").unionByName(missing), "a", "b")
     placed = prints.drop("labels").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     # Rows without shingles are groups of their own, named by what tells them apart.
     group = F.coalesce("root", "set_id", F.encode(F.concat_ws(":", "doc_id", "text_hash"), "UTF-8"))
@@ -237,9 +328,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
 
 
-def _confirm(pairs: DataFrame, prints: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    named = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+def _sets(named: DataFrame, prints: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """``(set_id, shingles)`` of the sets in ``named``."""
     # One text stands for each set; where an id is repeated, the set's name settles which text it is.
     wanted = prints.join(named, "set_id").groupBy("set_id").agg(
         F.min(F.struct("doc_id", "text_hash")).alias("row")
@@ -252,7 +342,12 @@ def _confirm(pairs: DataFrame, prints: DataFrame, texts: DataFrame, width: int,
         .groupBy("set_id")
         .agg(F.any_value("shingles").alias("shingles"))
     )
-    sets = write_table(sets, new_work_dir(pairs.sparkSession, "confirmed-sets"))
+    return write_table(sets, new_work_dir(named.sparkSession, "confirmed-sets"))
+
+
+def _confirm(pairs: DataFrame, prints: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
+    sets = _sets(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), prints, texts, width)
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     shared = F.size(F.array_intersect("left", "right"))
     return (

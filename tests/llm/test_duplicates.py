@@ -55,6 +55,21 @@ def test_a_crowd_of_copies_is_one_group(spark, monkeypatch):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+def test_closer_copies_hide_no_link(spark):
+    # Made-up texts: pairs of versions just similar enough, with closer copies of each.
+    rows = []
+    for family in range(30):
+        old = prose(200, 100 + family).split()
+        new = old[:100] + ["new"] * 18 + old[118:]
+        for version in (old, new):
+            for copy in range(12):
+                at = 5 + 15 * (copy % 6)
+                changed = version[:at] + [f"copy{copy}"] + version[at + 1 :]
+                rows.append((len(rows), " ".join(changed if copy else version), "x"))
+    found = neardup.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i // 24 * 24 for i in range(len(rows))}
+
+
 def test_one_row_stays_of_repeated_rows(spark):
     # Made-up rows: the same row twice, an id with two texts, a missing id.
     rows = [(1, prose(50, 1), "x")] * 2 + [(2, prose(50, 2), "x"), (2, prose(50, 3), "x"), (None, prose(50, 4), "x")]
