@@ -251,7 +251,7 @@ def _missing_links(
         members.groupBy("region", "group").agg(F.count(F.lit(1)).alias("n"))
         .groupBy("region")
         .agg(F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("group", F.struct("n", "group")).alias("largest"))
-        .where((F.col("n") > F.col("most")) & (F.col("n") <= REGION_NODES))
+        .where("n > most")
     )
     rows = members.join(mixed, "region")
     across, down = F.ceil(F.col("n") / CELL_NODES), F.ceil((F.col("n") - F.col("most")) / CELL_NODES)

@@ -70,6 +70,18 @@ def test_closer_copies_hide_no_link(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i // 24 * 24 for i in range(len(rows))}
 
 
+def test_a_version_beside_a_crowd_is_found(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "REGION_NODES", 64)
+    monkeypatch.setattr(neardup, "CELL_NODES", 32)
+    # Made-up texts: many copies that differ in their last word, and versions just similar enough.
+    form = prose(400, 6).split()
+    rows = [(i, " ".join([*form, str(i)]), "x") for i in range(300)]
+    for k in range(60):
+        rows.append((300 + k, " ".join([*form[: 5 * k], *prose(36, 700 + k).split(), *form[5 * k + 36 :]]), "x"))
+    found = neardup.near_duplicates(spark.createDataFrame(rows, SCHEMA))
+    assert {r.component_id for r in found.collect()} == {0}
+
+
 def test_one_row_stays_of_repeated_rows(spark):
     # Made-up rows: the same row twice, an id with two texts, a missing id.
     rows = [(1, prose(50, 1), "x")] * 2 + [(2, prose(50, 2), "x"), (2, prose(50, 3), "x"), (None, prose(50, 4), "x")]
