@@ -275,12 +275,13 @@ def _missing_links(
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``(doc_id, text_hash, n_shingles, component_id, kept)``, a row per row of ``docs``.
+    """``(doc_id, text_hash, n_shingles, group, component_id, kept)``, a row per row of ``docs``.
 
     Documents are linked when the sets of their ``width``-word shingles have a
     Jaccard similarity of ``percent`` or more. ``component_id`` is the smallest
     ``doc_id`` of the group and ``kept`` marks the rows that carry it.
-    ``text_hash`` (of the text) tells rows apart that share a ``doc_id``.
+    ``text_hash`` (of the text) tells rows apart that share a ``doc_id``, and
+    ``group`` tells groups apart that share a ``component_id``.
 
     Null texts and texts without words have no shingles and form no group.
     Null ids are never the smallest one unless the group has no other. Only
@@ -323,6 +324,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         "doc_id",
         "text_hash",
         "n_shingles",
+        "group",
         "component_id",
         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"),
     )
@@ -363,13 +365,14 @@ def one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     Whole rows that are repeated with the same id and text leave one row too.
     """
     found = near_duplicates(docs, width, percent)
-    kept = found.where("kept").groupBy("doc_id").agg(
-        F.min("text_hash").alias("text_hash"), (F.count(F.lit(1)) > 1).alias("repeated")
+    # All kept rows of a group have the same id.
+    kept = found.where("kept").groupBy("group").agg(
+        F.min("doc_id").alias("doc_id"), F.min("text_hash").alias("text_hash"), (F.count(F.lit(1)) > 1).alias("repeated")
     )
     columns = docs.columns
     hashed = docs.withColumn("_hash", F.xxhash64("text"))
     left = hashed.join(
         kept, [hashed.doc_id.eqNullSafe(kept.doc_id), hashed["_hash"] == kept.text_hash]
-    ).select(*[hashed[c] for c in columns], "repeated")
+    ).select(*[hashed[c] for c in columns], hashed["_hash"], "repeated")
     once = left.where(~F.col("repeated")).select(*columns)
-    return once.unionByName(left.where("repeated").dropDuplicates(["doc_id"]).select(*columns))
+    return once.unionByName(left.where("repeated").dropDuplicates(["doc_id", "_hash"]).select(*columns))

@@ -83,12 +83,13 @@ def test_a_version_beside_a_crowd_is_found(spark, monkeypatch):
 
 
 def test_one_row_stays_of_repeated_rows(spark):
-    # Made-up rows: the same row twice, an id with two texts, a missing id.
-    rows = [(1, prose(50, 1), "x")] * 2 + [(2, prose(50, 2), "x"), (2, prose(50, 3), "x"), (None, prose(50, 4), "x")]
+    # Made-up rows: the same row twice, an id with two texts, missing ids.
+    rows = [(1, prose(50, 1), "x")] * 2 + [(2, prose(50, 2), "x"), (2, prose(50, 3), "x")]
+    rows += [(None, prose(50, k), "x") for k in (4, 5, 6, 6)]
     docs = spark.createDataFrame(rows, SCHEMA)
     left = neardup.one_per_group(docs)
     assert left.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in left.collect()) in ([0, 1, 2], [0, 1, 2, 2])
+    assert sorted(map(str, left.collect())) == sorted({str(r) for r in docs.collect()})
     assert neardup.one_per_group(docs.limit(0)).count() == 0
 
 
