@@ -10,7 +10,6 @@ their number among those of equal length.
 
 from __future__ import annotations
 
-import base64
 from collections.abc import Iterable, Iterator
 from itertools import combinations_with_replacement
 
@@ -33,29 +32,19 @@ PATTERN_DOCUMENTS = 4
 # --- tokens ----------------------------------------------------------------
 
 
-#: How a byte-level tokenizer cuts a text before it merges bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-def load_encoding(path: str):
-    """A byte-level tokenizer from its rank file: lines of a base64 token and its id."""
-    import tiktoken
-
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-
-
 def _tokenize(path: str, capacity: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(path)
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(path)
         for batch in batches:
             # Texts become tokens a few at a time, so a batch of long ones needs little memory.
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)
                 rows = []
                 for row, text in enumerate(part.column("text")):
-                    ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), END_ID], "<u4").tobytes()
+                    [found] = tokenizer.encode_batch_fast([text.as_py() or ""], add_special_tokens=False)
+                    ids = np.array([*found.ids, END_ID], "<u4").tobytes()
                     n = len(ids) // 4
                     # Only the first piece of a long document may be short.
                     ends = range((n - 1) % capacity + 1, n + 1, capacity)
@@ -159,7 +148,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> tuple[Dat
 
     Null texts count as empty and become one end mark. Rows that share a
     ``doc_id`` are packed separately. ``tokenizer`` is the path of a
-    byte-level tokenizer's rank file, which executors can read too.
+    tokenizer's JSON file, which executors can read too.
     """
     spark = docs.sparkSession
     pieces = write_table(

@@ -15,15 +15,20 @@ def folder():
     return os.environ["TOKENIZER_DIR"]
 
 
-def test_rank_file_gives_the_tokenizers_ids(folder):
-    ours = packing.load_encoding(f"{folder}/byte_bpe_50k.tiktoken")
+def test_pieces_have_the_tokenizers_ids(spark, folder):
+    # Made-up texts of odd characters, one with an end mark written out and one with a very long run of spaces.
     theirs = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    theirs.encode_special_tokens = True
     pick = random.Random(1)
-    odd = " \n\t\r\x0b\x0c\x1c\x1f\x85\xa0 　ab'sZ9.,-é漢字ß½²\U0001f600<|endoftext|>"
-    texts = ["", "  a  b ", "<|endoftext|>", *("".join(pick.choices(odd, k=40)) for _ in range(500))]
-    for text in texts:
-        assert ours.encode_ordinary(text) == theirs.encode(text, add_special_tokens=False).ids, repr(text)
+    odd = " \n\t\r\x0b\x0c\x1c\x1f\x85\xa0 　ab'sZ9.,-é漢字ß½²\U0001f600<|endoftext|>"
+    texts = ["", "  a  b ", "a <|endoftext|> b", " " * 1_000_000, *("".join(pick.choices(odd, k=40)) for _ in range(500))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces, _ = packing.pack(docs, f"{folder}/byte_bpe_50k.json")
+    got = {}
+    for r in sorted(pieces.collect(), key=lambda r: (r.doc_id, r.piece)):
+        got.setdefault(r.doc_id, []).extend(memoryview(r.ids).cast("I"))
+    for k, text in enumerate(texts):
+        assert got[k] == [*theirs.encode(text, add_special_tokens=False).ids, 0], repr(text[:50])
+    assert 50256 in got[2]
 
 
 def test_plan_places_every_document_once_in_few_sequences():
@@ -44,15 +49,15 @@ def test_packed_pieces_restore_the_documents(spark, folder):
     # Made-up rows: null, empty, long and repeated texts, a repeated and a missing id.
     texts = [(1, None), (2, ""), (3, "word " * 9000), (4, "a b"), (4, "a b"), (None, "c d e")]
     docs = spark.createDataFrame([(*t, 7) for t in texts], "doc_id long, text string, length int")
-    pieces, places = packing.pack(docs, f"{folder}/byte_bpe_50k.tiktoken")
+    pieces, places = packing.pack(docs, f"{folder}/byte_bpe_50k.json")
     rows = pieces.join(places, "row").collect()
-    encoding = packing.load_encoding(f"{folder}/byte_bpe_50k.tiktoken")
-    want = Counter((k, tuple(encoding.encode_ordinary(t or "")) + (0,)) for k, t in texts if k != 3)
+    tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    want = Counter((k, tuple(tokenizer.encode(t or "", add_special_tokens=False).ids) + (0,)) for k, t in texts if k != 3)
     got = Counter((r.doc_id, tuple(memoryview(r.ids).cast("I"))) for r in rows if r.doc_id != 3)
     assert got == want
     long = sorted((r.piece, r.start, r.length, bytes(r.ids)) for r in rows if r.doc_id == 3)
     assert [r[2] for r in long][1:] == [2048] * (len(long) - 1)
-    assert list(memoryview(b"".join(r[3] for r in long)).cast("I")) == [*encoding.encode_ordinary("word " * 9000), 0]
+    assert list(memoryview(b"".join(r[3] for r in long)).cast("I")) == [*tokenizer.encode("word " * 9000, add_special_tokens=False).ids, 0]
     for sequence in {r.sequence_id for r in rows}:
         at = 0
         for r in sorted((r for r in rows if r.sequence_id == sequence), key=lambda r: r.offset):
@@ -62,5 +67,5 @@ def test_packed_pieces_restore_the_documents(spark, folder):
 
 
 def test_no_documents(spark, folder):
-    pieces, places = packing.pack(spark.createDataFrame([], "doc_id long, text string"), f"{folder}/byte_bpe_50k.tiktoken")
+    pieces, places = packing.pack(spark.createDataFrame([], "doc_id long, text string"), f"{folder}/byte_bpe_50k.json")
     assert pieces.count() == places.count() == 0
