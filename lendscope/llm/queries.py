@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lendscope.llm import (
     decontaminate,
     extract,
+    infill,
     langid,
     neardup,
     packing,
@@ -127,3 +128,17 @@ def document_quality_votes(spark: SparkSession, data_dir: str) -> DataFrame:
         (~failed & (F.col("quality") >= 0.5)).alias("kept"),
         "quality",
     )
+
+
+def infill_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, as digests of the new and the restored text."""
+    found = infill.fill_in_middle(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(infill.restored(), 256).alias("restored_sha256"),
+    )
