@@ -19,6 +19,7 @@ from lendscope.llm import (
     sharding,
     substrings,
     urls,
+    vectors,
 )
 
 
@@ -142,3 +143,8 @@ def infill_texts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("text", 256).alias("output_sha256"),
         F.sha2(infill.restored(), 256).alias("restored_sha256"),
     )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored vectors with their links to others at a cosine of 0.9 or more, and one row kept of each group."""
+    return vectors.near_duplicate_vectors(read(spark, data_dir, "embeddings"))
