@@ -23,12 +23,13 @@ UNKNOWN = "und"
 #: Characters of sample text for each language, and the most taken from one document.
 SAMPLE_CHARS = 20_000
 CHARS_PER_DOCUMENT = 400
-#: Distinct characters that the automata tell apart; the rest count as one.
-ALPHABET = 250
+#: Codes for the letters of each language's automaton. Where it has more letters, rare ones share the last codes.
+ALPHABET, SHARED = 250, 50
 #: Texts are followed in segments of this many characters; a phrase ends with its segment.
 SEGMENT = 256
 
-_SPACE, _OTHER, _PAD, _FIRST = 0, 1, 2, 3
+# A letter that a language's sample lacks ends every phrase.
+_SPACE, _UNSEEN, _PAD, _FIRST = range(4)
 
 
 def suffix_automaton(codes: Iterable[int]) -> list[dict[int, int]]:
@@ -65,8 +66,9 @@ class LanguageModel:
     """The automata of all languages in one table, with the codes of characters."""
 
     languages: list[str]
+    #: Codes of characters that all languages share, and the letters they stand for in each one.
     codes: np.ndarray
-    width: int
+    letters: np.ndarray
     roots: np.ndarray
     #: For (state, character): twice the row of the next state, plus one where a new phrase begins.
     table: np.ndarray
@@ -75,15 +77,21 @@ class LanguageModel:
     def fit(cls, samples: dict[str, str]) -> LanguageModel:
         """Build the automata from sample text by language."""
         samples = {lang: text.lower() for lang, text in sorted(samples.items())}
-        common = Counter(c for text in samples.values() for c in text if c.isalpha()).most_common(ALPHABET)
-        codes = np.zeros(0x110000, np.uint8)
-        codes[[k for k in range(0x110000) if chr(k).isalpha()]] = _OTHER
-        for k, (char, _) in enumerate(common):
+        seen = sorted({c for text in samples.values() for c in text if c.isalpha()})
+        codes = np.zeros(0x110000, np.uint16)
+        codes[[k for k in range(0x110000) if chr(k).isalpha()]] = _UNSEEN
+        for k, char in enumerate(seen):
             codes[[ord(char), *(ord(c) for c in {char.upper()} if len(c) == 1)]] = _FIRST + k
-        width = _FIRST + len(common)
-        roots, tables, size = [], [], 0
-        for text in samples.values():
-            steps = suffix_automaton(encode(text, codes).tolist())
+        letters = np.full((len(samples), _FIRST + len(seen)), _UNSEEN, np.uint8)
+        letters[:, :_FIRST] = range(_FIRST)
+        width = _FIRST + ALPHABET
+        roots, tables, size = [], [np.zeros((0, width), np.int64)], 0
+        for own, text in zip(letters, samples.values(), strict=True):
+            found = Counter(c for c in text if c.isalpha()).most_common()
+            place = np.arange(len(found))
+            place = np.where(place < ALPHABET, place, ALPHABET - SHARED + place % SHARED)
+            own[codes[[ord(c) for c, _ in found]]] = _FIRST + place
+            steps = suffix_automaton(own[encode(text, codes)].tolist())
             table = np.zeros((len(steps), width), np.int64)
             # A missing step ends the phrase; the next one starts with this character.
             table[:] = 2 * size * width + 1
@@ -96,14 +104,14 @@ class LanguageModel:
             roots.append(size * width)
             tables.append(table)
             size += len(steps)
-        return cls(list(samples), codes, width, np.array(roots), np.concatenate(tables).ravel().astype(np.int32))
+        return cls(list(samples), codes, letters, np.array(roots, np.int64), np.concatenate(tables).ravel().astype(np.int32))
 
     def phrases(self, segments: np.ndarray) -> np.ndarray:
         """Phrases by segment and language, for coded segments of equal length."""
         state = np.repeat(self.roots.astype(np.int32)[:, None], len(segments), axis=1)
         count = np.zeros(state.shape, np.int32)
         for column in np.ascontiguousarray(segments.T):
-            after = self.table.take(state + column)
+            after = self.table.take(state + self.letters[:, column])
             count += after & 1
             state = after >> 1
         return count.T
@@ -112,7 +120,7 @@ class LanguageModel:
         """The language of each text and how clearly it leads, from 0.5 to 1 (0: no letters)."""
         coded = [encode(text or "", self.codes) for text in texts]
         pieces = [-(-len(c) // SEGMENT) for c in coded]
-        segments = np.full((sum(pieces), SEGMENT), _PAD, np.uint8)
+        segments = np.full((sum(pieces), SEGMENT), _PAD, np.uint16)
         flat, at = segments.reshape(-1), 0
         for c, n in zip(coded, pieces, strict=True):
             flat[at : at + len(c)] = c
@@ -144,6 +152,8 @@ def encode(text: str, codes: np.ndarray) -> np.ndarray:
 def fit_languages(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> LanguageModel:
     """Learn from rows ``(doc_id, text, lang)``; rows without a text or language teach nothing.
 
+    Without any such row the model knows no language and finds every text ``und``.
+
     The sample is bounded: for each language about ``sample_chars`` characters,
     the first few hundred of documents drawn by a hash of their id.
     """
@@ -153,10 +163,10 @@ def fit_languages(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> Lang
     drawn = (
         known.join(F.broadcast(counts), "lang")  # a row for each language
         .where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.col("count")) < wanted)
-        .select("lang", F.substring("text", 1, CHARS_PER_DOCUMENT).alias("text"))
+        .select("lang", F.xxhash64("doc_id", "text"), F.substring("text", 1, CHARS_PER_DOCUMENT))
     )
     samples: dict[str, str] = {}
-    for lang, text in sorted(map(tuple, drawn.collect())):
+    for lang, _, text in sorted(map(tuple, drawn.collect())):
         if len(samples.setdefault(lang, "")) < sample_chars:
             samples[lang] += text + "\n"
     return LanguageModel.fit({lang: text for lang, text in samples.items() if any(map(str.isalpha, text))})

@@ -35,7 +35,7 @@ SAMPLE_CHUNKS = 6
 def symbols(data: np.ndarray) -> np.ndarray:
     """Bytes, plus 256 where the four bytes from here also begin up to ``ECHO`` places earlier."""
     grams = np.zeros(len(data), np.uint32)
-    for k in range(4):
+    for k in range(min(4, len(data))):
         grams[: len(data) - k] |= data[k:].astype(np.uint32) << np.uint32(8 * k)
     echo = np.zeros(len(data), bool)
     for back in range(2, ECHO + 1):

@@ -25,6 +25,43 @@ def test_languages(spark):
     assert found.where("lang_score < 0 or lang_score > 1").count() == 0
 
 
+def test_languages_with_many_letters(spark):
+    # Made-up scripts: two of 600 letters each, and one that shares the letters of the first.
+    scripts = {"xx": range(0x4E00, 0x5058), "yy": range(0x6000, 0x6258), "zz": range(0x4E00, 0x5058, 7)}
+
+    def say(lang, n, seed):
+        return "".join(chr(k) for k in random.Random(seed).choices(scripts[lang], k=n))
+
+    rows = [(k, say(lang, 400, k), lang) for k, lang in enumerate(["xx", "yy", "zz"] * 40)]
+    model = langid.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.predict([say("xx", 90, 900), say("yy", 90, 901), say("zz", 90, 902)])[0] == ["xx", "yy", "zz"]
+
+
+def test_nothing_to_learn_languages_from(spark):
+    rows = [(k, "é€"[: k % 3] + "x" * (k // 3), None) for k in range(12)] + [(None, None, None), (1, None, "aa"), (2, "12", "aa")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for known in (docs, docs.where("false")):
+        found = langid.identify_languages(docs, langid.fit_languages(known)).collect()
+        assert len(found) == len(rows) and {(r.lang_pred, r.lang_score) for r in found} == {("und", 0.0)}
+    assert langid.identify_languages(docs.where("false"), langid.fit_languages(docs)).count() == 0
+
+
+def test_quality_of_odd_texts(spark):
+    # Texts of 0 to 5 bytes, repeated rows, a null id and a column that is called like a result.
+    rows = [(k, text, 1.0) for k, text in enumerate(["", "a", "é", "ab", "€", "abc", "🙂", "abcd", "abcde", None])]
+    rows += [rows[3], (None, "word " * 50_000, 1.0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score double")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(9)] + [(5, None)], "doc_id long, quality int")
+    for labelled in (docs.join(labels, "doc_id"), docs.join(labels, "doc_id").where("false")):
+        net = quality_net.fit_quality(labelled)
+        found = quality_net.score_quality(docs, net)
+        assert found.columns == docs.columns
+        got = found.collect()
+        assert len(got) == len(rows) and all(0 <= r.score <= 1 for r in got)
+        assert len({r.score for r in got if r.doc_id == 3}) == 1 and len({r.score for r in got if not r.text}) == 1
+    assert quality_net.score_quality(docs.where("false"), net).count() == 0
+
+
 def test_quality_on_held_out_texts():
     words = ["plain", "words", "in", "a", "text", "of", "some", "kind"]
     good = [" ".join(random.Random(k).choices(words, k=60)) for k in range(80)]
