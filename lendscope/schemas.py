@@ -53,14 +53,6 @@ LENDER_SNAPSHOT = T.StructType(
     ]
 )
 
-# One element of the snapshot array.
-SNAPSHOT_RECORD = T.StructType(
-    [
-        T.StructField("loan_id", T.LongType()),
-        T.StructField("lender_ids", T.ArrayType(T.StringType())),
-    ]
-)
-
 # Typed loan columns read from a record, in table order (country and
 # api_response are derived separately).
 LOAN_RECORD_FIELDS = [

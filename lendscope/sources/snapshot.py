@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.functions import json as J
-from lendscope.schemas import SNAPSHOT_RECORD
+from lendscope.sources.json_array import read_json_array
 
 
 def snapshot_records(snapshot: DataFrame) -> DataFrame:
@@ -31,28 +31,7 @@ def snapshot_records(snapshot: DataFrame) -> DataFrame:
 def read_snapshot_file(spark: SparkSession, path: str) -> DataFrame:
     """Read snapshot files, each one JSON array, into ``(pos, loan_id, lender_ids)``.
 
-    ``FAILFAST`` turns a truncated or malformed file into an error instead
-    of a row of NULLs. A JSON array file is read whole by one task (it cannot
-    be split), so the row number inside the task is the element's position
-    in the file. ``pos`` orders records by file name, then by position:
-    the file's rank among the (few) file names in the high bits, the
-    position in the low 33 bits.
+    ``pos`` orders records by file name, then by position. A file that is cut
+    off or holds a malformed record fails the job that reads it.
     """
-    df = (
-        spark.read.schema(SNAPSHOT_RECORD)
-        .option("multiLine", "true")
-        .option("mode", "FAILFAST")
-        .json(path)
-        .select(
-            F.input_file_name().alias("_file"),
-            F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("_at"),
-            "loan_id",
-            "lender_ids",
-        )
-    )
-    files = df.select("_file").distinct().select(
-        "_file", (F.dense_rank().over(Window.orderBy("_file")) - 1).cast("bigint").alias("_rank")
-    )
-    return df.join(files, "_file").select(
-        F.shiftleft(F.col("_rank"), 33).bitwiseOR(F.col("_at")).alias("pos"), "loan_id", "lender_ids"
-    )
+    return snapshot_records(read_json_array(spark, path))
