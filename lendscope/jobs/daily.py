@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendscope.plans import daily
+from lendscope.plans import daily, survival
 from lendscope.sources.tables import read_table
 
 
@@ -30,3 +30,7 @@ def time_to_fund_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_amount_rank_in_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.loan_amount_rank_in_country(read_table(spark, data_dir, "loans"))
+
+
+def funding_survival_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survival.funding_survival_by_country(read_table(spark, data_dir, "loans"))

@@ -205,6 +205,13 @@ def upsert_loans_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(merged, f"{work}/loans")
 
 
+def monthly_restatement_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's funded count and amount change when the saved pages refresh the stored loans."""
+    work = new_work_dir(spark, "restatement")
+    fresh = write_table(loads.latest_page_records(read_table(spark, data_dir, "loan_pages")), f"{work}/fresh")
+    return refresh.monthly_restatement(read_table(spark, data_dir, "loans"), fresh)
+
+
 def upsert_partners(spark: SparkSession, data_dir: str, page_id: int | None = None) -> DataFrame:
     """Write the partners table merged with the latest good listing, and return it."""
     work = new_work_dir(spark, "upsert-partners")

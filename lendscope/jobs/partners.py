@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendscope.plans import partners
+from lendscope.plans import partner_lenders, partners
 from lendscope.sources.tables import read_table
 
 
@@ -28,3 +28,15 @@ def unknown_partner_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return partners.unknown_partner_loans(
         read_table(spark, data_dir, "loans"), read_table(spark, data_dir, "partners")
     )
+
+
+def new_lender_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    return partner_lenders.new_lender_sources(
+        read_table(spark, data_dir, "loans"), read_table(spark, data_dir, "loan_lenders")
+    )
+
+
+def partner_lender_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return partner_lenders.partner_lender_overlap(
+        read_table(spark, data_dir, "loans"), read_table(spark, data_dir, "loan_lenders")
+    )

@@ -24,11 +24,17 @@ def monthly_active_lenders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def volume_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.volume_by_country(read_table(spark, data_dir, "loans"))
+def volume_by_country(
+    spark: SparkSession, data_dir: str, lo: str = reports.PERIOD_START, hi: str = reports.PERIOD_END
+) -> DataFrame:
+    """Funded volume per country for loans funded from ``lo`` to ``hi``, both included."""
+    return reports.volume_by_country(read_table(spark, data_dir, "loans"), lo, hi)
 
 
-def volume_by_partner(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_by_partner(
+    spark: SparkSession, data_dir: str, lo: str = reports.PERIOD_START, hi: str = reports.PERIOD_END
+) -> DataFrame:
+    """Funded volume per partner and country for loans funded from ``lo`` to ``hi``, both included."""
     return reports.volume_by_partner(
-        read_table(spark, data_dir, "loans"), read_table(spark, data_dir, "partners")
+        read_table(spark, data_dir, "loans"), read_table(spark, data_dir, "partners"), lo, hi
     )

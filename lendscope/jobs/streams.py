@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.operators.links import accepted_links
 from lendscope.session import new_work_dir
 from lendscope.sources.tables import read_table
 from lendscope.streaming import ingest, series
@@ -32,13 +31,18 @@ def ingest_loan_pages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_loans_sink(spark, f"{work}/loans")
 
 
-def ingest_lender_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the link snapshot into loan_lenders; return the added links."""
-    work = new_work_dir(spark, "stream-snapshot")
+def ingest_lender_snapshot_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Stream the link snapshot into loan_lenders; return the added links.
+
+    Rejected records are logged beside them. With ``target``, a further run
+    with the same folder takes only what has arrived since.
+    """
+    run = new_work_dir(spark, "stream-snapshot")
+    work = target.rstrip("/") if target else run
     snapshot = stream_table(spark, data_dir, "lender_snapshot", FILES_PER_TRIGGER)
     ingest.ingest_lender_snapshot(snapshot, f"{work}/records", f"{work}/checkpoint").awaitTermination()
     stored = read_table(spark, data_dir, "loan_lenders")
-    return accepted_links(ingest.decide_logged_records(spark, f"{work}/records", stored))
+    return ingest.append_streamed_links(spark, f"{work}/records", stored, f"{work}/loan_lenders", f"{run}/rejects")
 
 
 def funded_trailing_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -158,7 +158,7 @@ def api_response_drift(loans: DataFrame) -> DataFrame:
     checks = []
     compared = [(name, t, f"$.{name}") for name, t in LOAN_RECORD_FIELDS if name != "id"]
     compared.append(("country", "string", "$.location.country"))
-    with_json = loans.select("*", v.alias("_v"))
+    with_json = J.keep_last_of_repeated_keys(loans).select("*", v.alias("_v"))
     for name, t, path in compared:
         typed = _typed_text(name, t)
         raw = J.field(F.col("_v"), path, t)

@@ -16,22 +16,19 @@ from lendscope.operators.shares import share
 
 
 def _loans_per_year(loans: DataFrame) -> DataFrame:
-    return loans.groupBy(F.year("posted_date").alias("year")).agg(
-        F.count_distinct("id").alias("_year_loans")
-    )
+    return loans.groupBy(F.year("posted_date").alias("year")).agg(F.count(F.lit(1)).alias("_year_loans"))
 
 
 def api_response_key_inventory(loans: DataFrame) -> DataFrame:
     """Per posting year and top-level record key: loans having it, how many
     hold JSON null there, and the share of that year's loans."""
-    entries = loans.select(
-        "id",
+    entries = J.keep_last_of_repeated_keys(loans).select(
         F.year("posted_date").alias("year"),
         F.explode(J.as_map(J.parse_strict("api_response"))).alias("key", "value"),
     )
+    # A record has each key once, and a loan one record.
     per_key = entries.groupBy("year", "key").agg(
-        F.count_distinct("id").alias("loans"),
-        F.count_distinct(F.when(F.is_variant_null("value"), F.col("id"))).alias("null_values"),
+        F.count(F.lit(1)).alias("loans"), F.count_if(F.is_variant_null("value")).alias("null_values")
     )
     return (
         join_on_keys(per_key, _loans_per_year(loans), ["year"])
@@ -42,16 +39,14 @@ def api_response_key_inventory(loans: DataFrame) -> DataFrame:
 
 def loan_tags_by_year(loans: DataFrame) -> DataFrame:
     """Loans per tag name and posting year, and their share of the year's loans."""
-    tags = loans.select(
-        "id",
-        F.year("posted_date").alias("year"),
-        F.explode(J.as_array(J.parse_strict("api_response"), "$.tags")).alias("t"),
-    ).select("id", "year", F.try_variant_get("t", "$.name", "string").alias("tag"))
-    per_tag = (
-        tags.where(F.col("tag").isNotNull())
-        .groupBy("year", "tag")
-        .agg(F.count_distinct("id").alias("loans"))
+    names = F.transform(
+        J.as_array(J.parse_strict("api_response"), "$.tags"), lambda t: F.try_variant_get(t, "$.name", "string")
+    )
+    # A tag listed twice in one record still counts once for that loan.
+    tags = J.keep_last_of_repeated_keys(loans).select(
+        F.year("posted_date").alias("year"), F.explode(F.array_distinct(names)).alias("tag")
     )
+    per_tag = tags.where(F.col("tag").isNotNull()).groupBy("year", "tag").agg(F.count(F.lit(1)).alias("loans"))
     return (
         join_on_keys(per_tag, _loans_per_year(loans), ["year"])
         .select("year", "tag", "loans", share("loans", "_year_loans").alias("share"))
@@ -66,8 +61,7 @@ def loan_description_languages(loans: DataFrame) -> DataFrame:
     A record without a languages array counts under the language NULL.
     """
     v = J.parse_strict("api_response")
-    recs = loans.select("id", "country", v.alias("_v")).select(
-        "id",
+    recs = J.keep_last_of_repeated_keys(loans).select("country", v.alias("_v")).select(
         "country",
         J.as_array(F.col("_v"), "$.description.languages").alias("_langs"),
         J.as_map(F.try_variant_get("_v", "$.description.texts", "variant")).alias("_texts"),
@@ -76,15 +70,14 @@ def loan_description_languages(loans: DataFrame) -> DataFrame:
         F.filter("_langs", lambda x: J.is_string(x)),
         lambda x: F.try_variant_get(x, "$", "string"),
     )
-    langs = F.when(F.col("_langs").isNull(), F.array(F.lit(None).cast("string"))).otherwise(string_langs)
-    exploded = recs.select("id", "country", "_texts", F.explode(langs).alias("language"))
+    # A language listed twice in one record still counts once for that loan.
+    langs = F.when(F.col("_langs").isNull(), F.array(F.lit(None).cast("string"))).otherwise(F.array_distinct(string_langs))
+    exploded = recs.select("country", "_texts", F.explode(langs).alias("language"))
     text = F.try_element_at("_texts", F.col("language"))
     length = F.when(J.is_string(text), F.length(F.try_variant_get(text, "$", "string")))
-    with_len = exploded.select("id", "country", "language", F.when(F.col("language").isNotNull(), length).alias("_len"))
-    # A language listed twice in one record still counts once for that loan.
-    per_loan = with_len.groupBy("id", "country", "language").agg(F.max("_len").alias("_len"))
+    with_len = exploded.select("country", "language", F.when(F.col("language").isNotNull(), length).alias("_len"))
     return (
-        per_loan.groupBy("country", "language")
+        with_len.groupBy("country", "language")
         .agg(F.count(F.lit(1)).alias("loans"), F.avg("_len").alias("mean_text_length"))
         .orderBy(F.asc_nulls_last("country"), F.asc_nulls_last("language"))
     )

@@ -1,4 +1,4 @@
-"""Refreshing a stored report after a load, touching only what changed.
+"""Refreshing and restating reports after a load, touching only what changed.
 
 Monthly active lenders is a count of distinct (month, lender) pairs. The
 report is kept beside a table of those pairs, partitioned by month. A link
@@ -10,11 +10,11 @@ Other months, the rest of the pairs table and the link table are not read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.dates import FUNDED, FUNDED_DATE_CUTOFF
-from lendscope.operators.lending import dated_links
+from lendscope.operators.lending import dated_links, funded_loans
 
 
 def lender_months(
@@ -50,3 +50,47 @@ def refresh_monthly_active(stored_report: DataFrame, new_pairs: DataFrame) -> Da
         .select("month", (F.col("active_lenders") + F.coalesce("_gain", F.lit(0))).cast("bigint").alias("active_lenders"))
         .orderBy("month")
     )
+
+
+def monthly_restatement(loans: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Per month, funded loans and amount before and after ``fresh`` replaces or joins the stored ``loans``.
+
+    ``fresh`` has the new version of each refreshed loan, one row per id.
+    ``entered`` counts loans that the month gains and ``departed`` those it
+    loses; a loan whose funding month changes does both. The stored loans are
+    only added up; old and new versions are compared for refreshed ids alone,
+    so the cost of the comparison follows the size of the refresh.
+    """
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return funded_loans(rows, "funded_amount").where("funded_on is not null").select(
+            "id", F.trunc("funded_on", "month").alias("month"), F.coalesce("funded_amount", F.lit(0)).cast("bigint").alias("amount")
+        )
+
+    stored = counted(loans).groupBy("month").agg(F.count(F.lit(1)).alias("loans"), F.sum("amount").alias("amount"))
+    replaced = counted(loans).join(fresh.select("id"), "id", "left_semi")
+    changes = (
+        replaced.select("id", "month", F.lit(-1).alias("sign"), "amount")
+        .unionByName(counted(fresh).select("id", "month", F.lit(1).alias("sign"), "amount"))
+        .groupBy("id", "month")
+        .agg(F.sum("sign").alias("change"), F.sum(F.col("sign") * F.col("amount")).alias("amount"))
+        .groupBy("month")
+        .agg(F.count_if(F.col("change") > 0).alias("entered"), F.count_if(F.col("change") < 0).alias("departed"), F.sum("amount").alias("more"))
+    )
+
+    def known(name: str) -> Column:
+        return F.coalesce(name, F.lit(0)).cast("bigint")
+
+    return (
+        stored.join(changes, "month", "full")
+        .select(
+            "month",
+            known("loans").alias("funded_before"),
+            (known("loans") + known("entered") - known("departed")).alias("funded_after"),
+            known("amount").alias("amount_before"),
+            (known("amount") + known("more")).alias("amount_after"),
+            known("entered").alias("entered"),
+            known("departed").alias("departed"),
+        )
+        .orderBy("month")
+    )

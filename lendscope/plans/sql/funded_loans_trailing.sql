@@ -1,21 +1,9 @@
--- Trailing 28-day funded loans and amount per calendar day from 2006-06-01.
-WITH funded AS (
-    SELECT CASE WHEN funded_date < TIMESTAMP '2006-04-19 00:00:00'
-                THEN CAST(posted_date AS DATE) ELSE CAST(funded_date AS DATE) END AS funded_on,
-           funded_amount
+-- Loans funded on each day or up to 27 days before it, counted directly for every day.
+WITH loan AS (
+    SELECT if(funded_date < '2006-04-19', posted_date, funded_date)::DATE AS day, funded_amount AS amount
     FROM loans WHERE status = 'funded'
-), daily AS (
-    SELECT funded_on, count(*) AS n, sum(funded_amount) AS amt
-    FROM funded WHERE funded_on IS NOT NULL GROUP BY funded_on
-), bounds AS (
-    SELECT max(funded_on) AS e FROM daily
-), days AS (
-    SELECT CAST(unnest(generate_series(TIMESTAMP '2006-06-01', CAST(e AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS date
-    FROM bounds WHERE e >= DATE '2006-06-01'
 )
-SELECT date,
-       CAST(sum(n) OVER w AS BIGINT) AS number_funded,
-       CAST(sum(amt) OVER w AS BIGINT) AS amount_funded
-FROM days LEFT JOIN daily ON daily.funded_on = days.date
-WINDOW w AS (ORDER BY date ROWS BETWEEN 27 PRECEDING AND CURRENT ROW)
-ORDER BY date
+SELECT span.day::DATE AS date, nullif(count(loan.day), 0) AS number_funded, sum(amount)::BIGINT AS amount_funded
+FROM range('2006-06-01'::TIMESTAMP, (SELECT max(day) + 1 FROM loan)::TIMESTAMP, INTERVAL 1 DAY) span(day)
+LEFT JOIN loan ON loan.day BETWEEN greatest(span.day - INTERVAL 27 DAY, '2006-06-01') AND span.day
+GROUP BY 1 ORDER BY 1

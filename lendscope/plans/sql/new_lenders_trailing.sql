@@ -1,19 +1,10 @@
--- Lenders whose first funded loan falls in the trailing 28 days, per day from 2006-06-01.
-WITH funded AS (
-    SELECT id, CASE WHEN funded_date < TIMESTAMP '2006-04-19 00:00:00'
-                    THEN CAST(posted_date AS DATE) ELSE CAST(funded_date AS DATE) END AS funded_on
-    FROM loans WHERE status = 'funded'
-), firsts AS (
-    SELECT ll.lender_id, min(f.funded_on) AS first_loan_on
-    FROM loan_lenders ll JOIN funded f ON ll.loan_id = f.id GROUP BY ll.lender_id
-), daily AS (
-    SELECT first_loan_on, count(*) AS n FROM firsts WHERE first_loan_on IS NOT NULL GROUP BY first_loan_on
-), bounds AS (
-    SELECT max(first_loan_on) AS e FROM daily
-), days AS (
-    SELECT CAST(unnest(generate_series(TIMESTAMP '2006-06-01', CAST(e AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS date
-    FROM bounds WHERE e >= DATE '2006-06-01'
+-- Lenders whose first funded loan was on each day or up to 27 days before it.
+WITH lender AS (
+    SELECT min(if(funded_date < '2006-04-19', posted_date, funded_date))::DATE AS since
+    FROM loan_lenders JOIN loans ON loan_id = id AND status = 'funded'
+    GROUP BY lender_id
 )
-SELECT date, CAST(sum(n) OVER (ORDER BY date ROWS BETWEEN 27 PRECEDING AND CURRENT ROW) AS BIGINT) AS new_lenders
-FROM days LEFT JOIN daily ON daily.first_loan_on = days.date
-ORDER BY date
+SELECT span.day::DATE AS date, nullif(count(since), 0) AS new_lenders
+FROM range('2006-06-01'::TIMESTAMP, (SELECT max(since) + 1 FROM lender)::TIMESTAMP, INTERVAL 1 DAY) span(day)
+LEFT JOIN lender ON since BETWEEN greatest(span.day - INTERVAL 27 DAY, '2006-06-01') AND span.day
+GROUP BY 1 ORDER BY 1

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.dates import FUNDED, FUNDED_DATE_CUTOFF, funded_on, is_funded
+from lendscope.functions.json import keep_last_of_repeated_keys
 from lendscope.operators.keys import join_on_keys
 from lendscope.operators.shares import share, with_shares
 
@@ -250,7 +251,8 @@ def sector_volume_by_country(loans: DataFrame, status: str = FUNDED) -> DataFram
     """
     sector = F.try_variant_get(F.try_parse_json("api_response"), "$.sector", "string")
     return (
-        loans.where(is_funded(value=status))
+        keep_last_of_repeated_keys(loans)
+        .where(is_funded(value=status))
         .select(
             F.year("funded_date").alias("year"), "country", sector.alias("sector"), "funded_amount"
         )

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lendscope.operators.links import decide_link_records
+from lendscope.operators.links import accepted_links, decide_link_records, rejected_records
 from lendscope.plans.loads import loan_page_rejects, page_record_versions, resolve_latest
-from lendscope.schemas import LOAN_COLUMNS, LOANS
+from lendscope.schemas import LOAN_COLUMNS, LOAN_LENDERS, LOANS
+from lendscope.session import new_work_dir
+from lendscope.sinks.tables import write_table
 from lendscope.sources.snapshot import snapshot_records
 from lendscope.streaming.logs import init_log, read_log, write_batch
 
@@ -180,3 +182,22 @@ def decide_logged_records(spark: SparkSession, records: str, stored_links: DataF
     ``accepted_links`` and ``rejected_records``.
     """
     return decide_link_records(read_log(spark, records, LINK_RECORDS), stored_links)
+
+
+def append_streamed_links(
+    spark: SparkSession, records: str, stored_links: DataFrame, append_path: str, rejects_path: str
+) -> DataFrame:
+    """Append the links of accepted records to ``append_path`` and log the rejected ones at ``rejects_path``.
+
+    ``stored_links`` are the links from before the stream. What an earlier call
+    appended isn't appended again, so this can follow every run of the
+    stream, provided that files land in the snapshot's order: an appended link
+    stays. Returns all links that the stream has added so far.
+    """
+    decisions = write_table(decide_logged_records(spark, records, stored_links), new_work_dir(spark, "link-decisions"))
+    write_table(rejected_records(decisions), rejects_path)
+    spark.createDataFrame([], LOAN_LENDERS).write.mode("append").parquet(append_path)  # readable before the first links
+    added = spark.read.schema(LOAN_LENDERS).parquet(append_path)
+    fresh = accepted_links(decisions).join(added, ["loan_id", "lender_id"], "left_anti")
+    write_table(fresh, new_work_dir(spark, "new-links")).write.mode("append").parquet(append_path)
+    return spark.read.schema(LOAN_LENDERS).parquet(append_path)

@@ -222,11 +222,17 @@ def daily_funded_event_time(
     written once the watermark passes its end. A loan re-fetched in several
     pages is counted once (de-duplicated by id within the watermark).
     """
+    # Watermarks need instants. Times without a zone are read as UTC, and days are UTC days,
+    # so that the session's time zone changes nothing.
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    funding = F.timestamp_micros(
+        F.timestamp_diff("MICROSECOND", epoch, F.try_variant_get("rec", "$.funded_date", "timestamp_ntz"))
+    )
     records = P.loan_records(P.parse_loan_pages(pages)).select(
         J.field(F.col("rec"), "$.id", "bigint").alias("id"),
         F.try_variant_get("rec", "$.status", "string").alias("status"),
         J.field(F.col("rec"), "$.funded_amount", "int").alias("funded_amount"),
-        F.try_variant_get("rec", "$.funded_date", "timestamp_ntz").cast("timestamp").alias("event_time"),
+        funding.alias("event_time"),
     )
     funded = (
         records.where(is_funded(value=status) & F.col("id").isNotNull() & F.col("event_time").isNotNull())
@@ -237,7 +243,7 @@ def daily_funded_event_time(
         F.count(F.lit(1)).alias("funded_loans"), F.sum("funded_amount").cast("bigint").alias("funded_amount")
     )
     out = daily.select(
-        F.to_date(F.col("w.start")).alias("day"), "funded_loans", "funded_amount"
+        F.date_from_unix_date(F.floor(F.unix_seconds("w.start") / 86400).cast("int")).alias("day"), "funded_loans", "funded_amount"
     )
     writer = (
         out.writeStream.queryName("daily_funded_event_time")

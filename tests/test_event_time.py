@@ -46,3 +46,17 @@ def test_lateness_limit_and_duplicates(spark):
     assert final[15] == (2, 170)
     assert set(final) == set(range(1, 21))
     assert all(final[d] == (1, 100) for d in range(1, 21) if d != 15)
+
+
+def test_days_are_the_same_in_every_time_zone(spark):
+    pages = [_page(1, [_rec(i, i) for i in range(1, 21)])]
+    found = []
+    for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
+        work = tempfile.mkdtemp(prefix="event-time-")
+        spark.createDataFrame(pages, PAGES).coalesce(1).write.parquet(f"{work}/pages/a")
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            found.append(_run(spark, work))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found[0] == found[1] == found[2] and set(found[0]) == set(range(1, 13))

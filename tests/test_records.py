@@ -1,5 +1,6 @@
 """Checks over the stored JSON records against single-process versions."""
 
+import datetime as dt
 import json
 import os
 
@@ -7,7 +8,9 @@ import pandas as pd
 import pytest
 
 import brute
-from lendscope.jobs import quality
+from lendscope.jobs import quality as quality_jobs
+from lendscope.plans import quality, records, volume
+from lendscope.schemas import LOANS
 
 FOLDERS = ["sf0.01", "odd"]
 TYPED = ["activity", "posted_date", "funded_amount", "funded_date", "lender_count", "loan_amount", "status", "partner_id"]
@@ -57,7 +60,7 @@ def test_api_response_drift(spark, data_root, folder):
         sides = {name: (_text(getattr(loan, name)), _json_text(name, rec.get(name))) for name in TYPED}
         sides["country"] = (_text(loan.country), _json_text("country", loc.get("country") if isinstance(loc, dict) else None))
         want |= {(loan.id, name, t, j) for name, (t, j) in sides.items() if t != j}
-    got = {tuple(r) for r in quality.api_response_drift(spark, d).collect()}
+    got = {tuple(r) for r in quality_jobs.api_response_drift(spark, d).collect()}
     assert got == want
 
 
@@ -84,8 +87,25 @@ def test_loan_description_languages(spark, data_root, folder):
                 g[1].append(len(text))
     want = {k: (n, sum(ls) / len(ls) if ls else None) for k, (n, ls) in groups.items()}
     got = {(r["country"], r["language"]): (r["loans"], r["mean_text_length"])
-           for r in quality.loan_description_languages(spark, d).collect()}
+           for r in quality_jobs.loan_description_languages(spark, d).collect()}
     assert set(got) == set(want)
     for k, (n, mean) in want.items():
         assert got[k][0] == n
         assert (got[k][1] is None and mean is None) or abs(got[k][1] - mean) < 1e-9, (k, got[k], mean)
+
+
+def test_repeated_keys_in_a_new_session(spark):
+    # A made-up record that says everything twice: the last value counts, whatever ran before.
+    record = '{"sector": "a", "sector": "x", "status": "funded", "status": "paid", "tags": [{"name": "a", "name": "b"}, {"name": "b"}],' \
+        ' "description": {"languages": ["en", "en"], "languages": ["fr", "fr"], "texts": {"fr": "oui"}}}'
+    row = (1, None, dt.datetime(2015, 1, 1), 5, dt.datetime(2015, 1, 2), None, None, "A", "funded", None, record)
+    loans = spark.createDataFrame([row], LOANS)
+    for report, want in [
+        (records.loan_tags_by_year, [(2015, "b", 1, 1.0)]),
+        (records.loan_description_languages, [("A", "fr", 1, 3.0)]),
+        (volume.sector_volume_by_country, [(2015, "A", "x", 1, 5)]),
+        (lambda t: records.api_response_key_inventory(t).where("key = 'sector'"), [(2015, "sector", 1, 0, 1.0)]),
+        (lambda t: quality.api_response_drift(t).where("column = 'status'"), [(1, "status", "funded", "paid")]),
+    ]:
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+        assert list(map(tuple, report(loans).collect())) == want

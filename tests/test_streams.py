@@ -15,6 +15,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lendscope.jobs import loads as load_jobs
+from lendscope.jobs import streams
 from lendscope.operators.links import accepted_links, rejected_records
 from lendscope.plans import loads, reports
 from lendscope.schemas import LENDER_SNAPSHOT, LOAN_COLUMNS, LOAN_LENDERS, LOANS, PAGES
@@ -127,6 +129,14 @@ def test_snapshot_ingest_survives_restarts(spark, data_root, folder):
     assert _rows(rejected_records(decided)) == _rows(rejected)
 
 
+def test_streamed_links_are_appended_once(spark, sf0001):
+    want = _rows(load_jobs.load_loan_lenders(spark, sf0001))
+    target = tempfile.mkdtemp(prefix="stream-links-")
+    for _ in range(2):
+        assert _rows(streams.ingest_lender_snapshot_stream(spark, sf0001, target)) == want
+    assert _rows(spark.read.parquet(f"{target}/loan_lenders")) == want
+
+
 def test_snapshot_records_apply_in_file_order_whatever_lands_first(spark):
     # Made-up records of one loan: the second position lands before the first.
     records = [(0, '{"loan_id": 1, "lender_ids": ["a", "b"]}'), (1, '{"loan_id": 1, "lender_ids": ["b"]}')]
