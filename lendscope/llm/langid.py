@@ -84,7 +84,7 @@ class LanguageModel:
             codes[[ord(char), *(ord(c) for c in {char.upper()} if len(c) == 1)]] = _FIRST + k
         letters = np.full((len(samples), _FIRST + len(seen)), _UNSEEN, np.uint8)
         letters[:, :_FIRST] = range(_FIRST)
-        width = _FIRST + ALPHABET
+        width = _FIRST + min(ALPHABET, max((len(set(filter(str.isalpha, t))) for t in samples.values()), default=0))
         roots, tables, size = [], [np.zeros((0, width), np.int64)], 0
         for own, text in zip(letters, samples.values(), strict=True):
             found = Counter(c for c in text if c.isalpha()).most_common()

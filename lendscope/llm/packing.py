@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.llm.numbering import number_rows
+from lendscope.llm.tokens import Encoder
 from lendscope.session import new_work_dir
 from lendscope.sinks.tables import write_table
 
@@ -34,17 +35,14 @@ PATTERN_DOCUMENTS = 4
 
 def _tokenize(path: str, capacity: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(path)
+        encoder = Encoder(path)
         for batch in batches:
             # Texts become tokens a few at a time, so a batch of long ones needs little memory.
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)
                 rows = []
                 for row, text in enumerate(part.column("text")):
-                    [found] = tokenizer.encode_batch_fast([text.as_py() or ""], add_special_tokens=False)
-                    ids = np.array([*found.ids, END_ID], "<u4").tobytes()
+                    ids = np.append(encoder.ids(text.as_py() or ""), END_ID).astype("<u4").tobytes()
                     n = len(ids) // 4
                     # Only the first piece of a long document may be short.
                     ends = range((n - 1) % capacity + 1, n + 1, capacity)

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from tokenizers import Tokenizer
 
-from lendscope.llm import packing
+from lendscope.llm import packing, tokens
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +31,26 @@ def test_pieces_have_the_tokenizers_ids(spark, folder):
     assert 50256 in got[2]
 
 
+def test_every_character_has_the_tokenizers_ids(folder):
+    theirs = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    ours = tokens.Encoder(f"{folder}/byte_bpe_50k.json")
+    assert ours.fast
+    chars = [chr(k) for k in range(0x110000) if not 0xD800 <= k < 0xE000]
+    for k in range(0, len(chars), 64):
+        # Each character after a letter, a space, a digit and another one like it.
+        text = "".join(f"a{c} {c}1{c}{c}" for c in chars[k : k + 64])
+        assert ours.ids(text).tolist() == theirs.encode(text, add_special_tokens=False).ids, hex(ord(chars[k]))
+    for text in ["x" * 5000, "a" + "\n" * 5000, "it's IT'S '<|endoftext|>'s", "<|endoftext|", " <|endoftext|> "]:
+        assert ours.ids(text).tolist() == theirs.encode(text, add_special_tokens=False).ids
+
+
+def test_other_kinds_of_tokenizers(folder):
+    theirs = Tokenizer.from_file(f"{folder}/word_bpe_49k.json")
+    ours = tokens.Encoder(f"{folder}/word_bpe_49k.json")
+    assert not ours.fast
+    assert ours.ids("Some words, é 12").tolist() == theirs.encode("Some words, é 12", add_special_tokens=False).ids
+
+
 def test_plan_places_every_document_once_in_few_sequences():
     pick = random.Random(2)
     lengths = Counter(min(2048, int(pick.lognormvariate(6, 1)) + 1) for _ in range(20_000))
