@@ -161,19 +161,25 @@ def _candidates(least: float):
     return run
 
 
-def _regions(nodes: DataFrame) -> DataFrame:
-    """``(set_id, region)`` for every region with two nodes or more, none above the limit."""
+def _shared(rows: DataFrame) -> DataFrame:
+    """The rows whose region has two nodes or more, with their number ``n``."""
+    return rows.join(rows.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "region")
+
 
-    def counted(rows: DataFrame) -> DataFrame:
-        return rows.join(rows.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "region")
+def _neighbourhoods(nodes: DataFrame) -> DataFrame:
+    """``(set_id, tree, region, deeper, n)`` for each tree where a node shares its region."""
 
     def label(k: int) -> Column:
         return F.element_at("labels", F.col("tree") * 2 + k)
 
     trees = nodes.select("set_id", "labels", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-    shallow = counted(trees.select("set_id", F.xxhash64("tree", label(1)).alias("region"), label(2).alias("deeper")))
+    return _shared(trees.select("set_id", "tree", F.xxhash64("tree", label(1)).alias("region"), label(2).alias("deeper")))
+
+
+def _regions(shallow: DataFrame) -> DataFrame:
+    """``(set_id, region)`` for every region with two nodes or more, none above the limit."""
     crowded = shallow.where(F.col("n") > REGION_NODES)
-    deep = counted(crowded.select("set_id", F.xxhash64("region", "deeper").alias("region")))
+    deep = _shared(crowded.select("set_id", F.xxhash64("region", "deeper").alias("region")))
     # All labels alike: blocks that differ from tree to tree, joined by a text that is in all of them.
     blocks = F.ceil(F.col("n") / REGION_NODES)
     block = F.pmod(F.xxhash64("set_id", "region"), blocks)
@@ -236,15 +242,10 @@ def _links_between_groups(least: float, percent: int):
     return run
 
 
-def _missing_links(
-    nodes: DataFrame, groups: DataFrame, prints: DataFrame, texts: DataFrame, width: int, percent: int
-) -> DataFrame:
+def _missing_links(shallow: DataFrame, nodes: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)`` that join what ``groups`` keeps apart, among all nodes that share a region."""
-    trees = F.posexplode(F.transform(F.sequence(F.lit(1), F.lit(2 * TREES), F.lit(2)), lambda k: F.element_at("labels", k)))
-    members = (
-        nodes.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .select("set_id", F.coalesce("root", "set_id").alias("group"), trees.alias("tree", "label"))
-        .select("set_id", "group", "tree", F.xxhash64("tree", "label").alias("region"))
+    members = shallow.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "set_id", F.coalesce("root", "set_id").alias("group"), "tree", "region"
     )
     # All but the largest group of a region ask; every pair of two groups has one who does.
     mixed = (
@@ -264,7 +265,6 @@ def _missing_links(
         return rows.select("set_id", "group", "tree", F.xxhash64(*cell).alias("region"), F.lit(asks).alias("asks"))
 
     cells = dealt(rows, False).unionByName(dealt(rows.where("group != largest"), True)).checkpoint()
-    sets = _sets(cells.select("set_id").distinct(), prints, texts, width)
     return (
         cells.join(sets.join(nodes, "set_id"), "set_id")
         .repartition("region")
@@ -299,8 +299,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
     nodes = prints.where("n_shingles > 0").groupBy("set_id").agg(F.any_value("labels").alias("labels"))
     nodes = write_table(nodes, new_work_dir(spark, "shingle-sets"))
+    shallow = write_table(_neighbourhoods(nodes), new_work_dir(spark, "neighbourhoods"))
+    # Texts are read again once, for the sets of all nodes that may have a link.
+    sets = _sets(shallow.select("set_id").distinct(), prints, texts, width)
     pairs = (
-        _regions(nodes)
+        _regions(shallow)
         .join(nodes, "set_id")
         .repartition("region")
         .sortWithinPartitions("region")
@@ -310,9 +313,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .distinct()
         .checkpoint()
     )
-    linked = _confirm(pairs, prints, texts, width, percent)
+    linked = _confirm(pairs, sets, percent)
     groups = connected_components(linked, "a", "b")
-    missing = _missing_links(nodes, groups, prints, texts, width, percent).checkpoint()
+    missing = _missing_links(shallow, nodes, groups, sets, percent).checkpoint()
     if not missing.isEmpty():
         groups = connected_components(groups.toDF("a", "b").unionByName(missing), "a", "b")
     placed = prints.drop("labels").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -344,12 +347,11 @@ def _sets(named: DataFrame, prints: DataFrame, texts: DataFrame, width: int) ->
         .groupBy("set_id")
         .agg(F.any_value("shingles").alias("shingles"))
     )
-    return write_table(sets, new_work_dir(named.sparkSession, "confirmed-sets"))
+    return write_table(sets, new_work_dir(named.sparkSession, "shared-sets"))
 
 
-def _confirm(pairs: DataFrame, prints: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    sets = _sets(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), prints, texts, width)
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     shared = F.size(F.array_intersect("left", "right"))
     return (
