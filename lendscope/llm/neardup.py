@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from lendscope.llm.components import connected_components
 from lendscope.llm.hashing import mix, shingle_sets
+from lendscope.llm.sharing import frees_memory, join_by_key
 from lendscope.session import new_work_dir
 from lendscope.sinks.tables import write_table
 
@@ -270,7 +271,7 @@ def _missing_links(shallow: DataFrame, nodes: DataFrame, groups: DataFrame, sets
         .repartition("region")
         .sortWithinPartitions("region")
         .select("region", "set_id", "group", "tree", "asks", "labels", "shingles")
-        .mapInArrow(_links_between_groups(_N * (percent / 100 - SLACK), percent), "a binary, b binary")
+        .mapInArrow(frees_memory(_links_between_groups(_N * (percent / 100 - SLACK), percent)), "a binary, b binary")
     )
 
 
@@ -292,7 +293,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     prints = write_table(
         texts.mapInArrow(
-            _fingerprint(width),
+            frees_memory(_fingerprint(width)),
             "doc_id long, text_hash long, n_shingles long, set_id binary, labels array<long>",
         ),
         new_work_dir(spark, "fingerprints"),
@@ -308,7 +309,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .repartition("region")
         .sortWithinPartitions("region")
         .select("region", "set_id", "labels")
-        .mapInArrow(_candidates(_N * (percent / 100 - SLACK)), "a binary, b binary")
+        .mapInArrow(frees_memory(_candidates(_N * (percent / 100 - SLACK))), "a binary, b binary")
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
         .checkpoint()
@@ -321,9 +322,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     placed = prints.drop("labels").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     # Rows without shingles are groups of their own, named by what tells them apart.
     group = F.coalesce("root", "set_id", F.encode(F.concat_ws(":", "doc_id", "text_hash"), "UTF-8"))
-    placed = placed.select("doc_id", "text_hash", "n_shingles", group.alias("group"))
-    smallest = placed.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return placed.join(smallest, "group").select(
+    placed = write_table(
+        placed.select("doc_id", "text_hash", "n_shingles", group.alias("group")), new_work_dir(spark, "document-groups")
+    )
+    smallest = placed.groupBy("group").agg(F.min("doc_id").alias("component_id"), F.count(F.lit(1)).alias("n"))
+    return join_by_key(placed, smallest, "group", placed.count()).select(
         "doc_id",
         "text_hash",
         "n_shingles",
@@ -343,7 +346,7 @@ def _sets(named: DataFrame, prints: DataFrame, texts: DataFrame, width: int) ->
     sets = (
         texts.join(wanted, on, "left_semi")
         .select("text")
-        .mapInArrow(_shingles(width), "set_id binary, shingles array<long>")
+        .mapInArrow(frees_memory(_shingles(width)), "set_id binary, shingles array<long>")
         .groupBy("set_id")
         .agg(F.any_value("shingles").alias("shingles"))
     )

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.llm.numbering import number_rows
+from lendscope.llm.sharing import frees_memory
 from lendscope.llm.tokens import Encoder
 from lendscope.session import new_work_dir
 from lendscope.sinks.tables import write_table
@@ -151,7 +152,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> tuple[Dat
     spark = docs.sparkSession
     pieces = write_table(
         docs.select("doc_id", "text")
-        .mapInArrow(_tokenize(tokenizer, capacity), "doc_id long, piece int, start long, length long, ids binary")
+        .mapInArrow(frees_memory(_tokenize(tokenizer, capacity)), "doc_id long, piece int, start long, length long, ids binary")
         .withColumn("row", F.monotonically_increasing_id()),
         new_work_dir(spark, "token-pieces"),
     )

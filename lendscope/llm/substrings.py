@@ -1,15 +1,17 @@
 """Removing passages that repeat across documents, by content-defined chunks.
 
-Chunks begin at words whose hash is the lowest of some window of words, so
-they depend on the text around them only and an insertion shifts no later
-boundary. Chunks are compared by digest: one that an earlier document has too
+A gear hash rolls over the text: each character shifts it and adds a value of
+its own, so it depends on the last eight characters only. Chunks begin at words
+after whose first eight characters it is the lowest of some window of words, so
+an insertion shifts no later boundary. Chunks are compared by digest: one that an earlier document has too
 is a repeat. Runs of repeats with enough words are passages; all documents but
 the first lose them.
 
 Every window inside a shared passage picks the same word in both documents.
-The first and last of these words are less than a window away from the
-passage's ends, and all chunks between them are equal: of 50 shared words at
-least 50 - 2 - 2 * 11 = 26 are found, whatever surrounds them.
+Eight characters cover four words at most. The first and last of these words are
+less than a window away from the passage's start and from its last four words,
+and all chunks between them are equal: of 50 shared words at least
+50 - 4 - 2 * 10 = 26 are found, whatever surrounds them.
 """
 
 from __future__ import annotations
@@ -22,12 +24,15 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendscope.llm.hashing import mix, word_hashes
+from lendscope.llm.hashing import mix
+from lendscope.llm.sharing import frees_memory, join_by_key
 from lendscope.session import new_work_dir
 from lendscope.sinks.tables import write_table
 
 #: A chunk begins in every so many words at least.
-WINDOW = 12
+WINDOW = 11
+#: Characters that the rolling hash covers: each shifts it by 64 / GEAR_CHARS bits.
+GEAR_CHARS = 8
 #: A digest covers this many words from the chunk's start, so that short chunks don't match by chance.
 DIGEST_WORDS = 12
 #: Words in a run of repeated chunks that make a passage; every shared passage of 50 words leaves as many.
@@ -44,16 +49,22 @@ def _slide(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
     return values
 
 
-def boundaries(words: np.ndarray) -> np.ndarray:
-    """Numbers of the words that begin a chunk, from the hashes of a text's words."""
-    pairs = words.copy()
-    pairs[:-1] += words[1:] << np.uint64(1)
-    pairs = mix(pairs)
-    if len(pairs) < WINDOW:
+def gear_values(points: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The rolling hash ``GEAR_CHARS`` characters after each of the places ``starts``."""
+    points = np.pad(points, (0, GEAR_CHARS)).astype(np.uint64) + np.uint64(1)
+    rolled = np.zeros(len(starts), np.uint64)
+    for k in range(GEAR_CHARS):
+        rolled = (rolled << np.uint64(64 // GEAR_CHARS)) + mix(points[starts + k])
+    return mix(rolled)
+
+
+def boundaries(values: np.ndarray) -> np.ndarray:
+    """Numbers of the words that begin a chunk, from the rolling hash at each word."""
+    if len(values) < WINDOW:
         return np.zeros(0, np.int64)
-    lowest = np.pad(_slide(pairs, np.minimum), WINDOW - 1)
+    lowest = np.pad(_slide(values, np.minimum), WINDOW - 1)
     # The highest of the lowest values around a word is its own if it is the lowest of a window.
-    return np.flatnonzero(_slide(lowest, np.maximum) == pairs)
+    return np.flatnonzero(_slide(lowest, np.maximum) == values)
 
 
 def chunks(text: str) -> Iterator[tuple[int, int, int]]:
@@ -61,7 +72,7 @@ def chunks(text: str) -> Iterator[tuple[int, int, int]]:
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     white = np.concatenate([[True], (points == 32) | ((points >= 9) & (points <= 13)), [True]])
     starts, ends = np.flatnonzero(white[:-1] & ~white[1:]), np.flatnonzero(~white[:-1] & white[1:])
-    first = boundaries(word_hashes([text.encode("utf-8", "surrogatepass")])[0])
+    first = boundaries(gear_values(points, starts))
     first = np.concatenate([[0], first[first > 0]])
     after = np.append(first[1:], len(starts))
     begin = np.append(0, starts[first[1:]])
@@ -105,17 +116,18 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
     )
     parts = write_table(
         texts.mapInArrow(
-            _chunk_rows, "doc_id long, text_hash long, start int, size int, words int, digest long"
+            frees_memory(_chunk_rows), "doc_id long, text_hash long, start int, size int, words int, digest long"
         ),
         new_work_dir(spark, "chunks"),
     )
     shared = (
         parts.groupBy("digest")
-        .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
+        .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n"))
         .where("first_doc_id < last")
         .drop("last")
+        .checkpoint()
     )
-    repeats = parts.join(shared, "digest").where("doc_id > first_doc_id").drop("digest").distinct()
+    repeats = join_by_key(parts, shared, "digest", parts.count()).where("doc_id > first_doc_id").drop("digest").distinct()
     # Chunks tile a text, so start minus the size of all repeats before is the same along a run.
     one = Window.partitionBy("doc_id", "text_hash").orderBy("start")
     before = F.sum("size").over(one.rowsBetween(Window.unboundedPreceding, -1))
