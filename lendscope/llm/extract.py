@@ -13,18 +13,21 @@ import html
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Pages with a known article used for learning, at most.
-SAMPLE_PAGES = 400
+#: Pages with a known article used for learning, at most, and their longest.
+SAMPLE_PAGES, SAMPLE_CHARS = 400, 200_000
 
+#: What stands in a tag after its name; a quote only counts after an equals sign.
+_ATTRIBUTES = r"(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])"
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    rf"|<(?:svg|math)\b{_ATTRIBUTES}*?/>"
     r"|<(script|style|head|noscript|template|svg|iframe|textarea|select|object|math)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)"
+    rf"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)({_ATTRIBUTES}*+)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)",
     re.S | re.I,
 )
@@ -52,46 +55,109 @@ ASIDE_NAMES = {
     "comments": "comment comments disqus replies respond",
     "share": "share sharing social",
 }
+#: Words that make a longer name one of a layout, and words for places that may follow a landmark's name.
+_LAYOUT = frozenset("has with no without is hide show".split())
+_PLACES = frozenset(
+    "area articles bar block body bottom box buttons container content form icons inner item items left links list "
+    "panel posts right section slot stories text top unit widgets wrap wrapper".split()
+)
 _ASIDES = {word: kind for kind, words in ASIDE_NAMES.items() for word in words.split()}
 #: Scores before anything is learned; they also stand for tokens that no known page has.
 WORD, WORD_ASIDE, TAG, TEXT_TAG = 1.0, -0.5, -1.0, -0.2
 TEXT_TAGS = INLINE | set("p br h1 h2 h3 h4 h5 h6 li ul ol dl dt dd blockquote pre figure figcaption table tr td th".split())
 
 
-def tokens(page: str) -> Iterator[tuple[str, str | None]]:
+def named_landmark(attributes: str) -> str:
+    """The landmark that a class, id or role names, if any.
+
+    A name counts as a whole (``cookie-notice``) or with a word for a place
+    after it (``comment-list``). ``has-sidebar`` describes a layout and
+    ``search-engines`` something else.
+    """
+    for group in _NAMED.findall(attributes):
+        for name in "".join(group).split():
+            words = [w.lower() for w in _PART.findall(name)]
+            if not words or words[0] in _LAYOUT:
+                continue
+            kind = _ASIDES.get(words[-1]) or (words[-1] in _PLACES and _ASIDES.get(words[0]))
+            if kind:
+                return kind
+    return ""
+
+
+class _Element:
+    """An element of a page, with the landmark that its tag or names make it."""
+
+    __slots__ = ("name", "around", "mark", "named", "words", "article", "frame")
+
+    def __init__(self, name: str, around: _Element | None, mark: str, named: bool):
+        self.name, self.around, self.mark, self.named = name, around, mark, named
+        #: Words inside, words inside articles, and whether it frames the page's other parts.
+        self.words, self.article, self.frame = 0, 0, name in ("main", "h1", "nav", "footer")
+
+
+def tokens(page: str) -> list[tuple[str, str | None]]:
     """``(kind, text)`` in page order: a tag's kind with no text, or a text with the landmark around it.
 
     Comments, scripts, styles and the head are no tokens. An unclosed landmark
-    ends with an element around it that is closed, or with the page.
+    ends with an element around it that is closed, or with the page. What a
+    name alone makes a landmark is none if it holds the page's heading, menu,
+    footer or main part, or an article with most of the page's words.
     """
     at = 0
-    inside: list[tuple[str, str]] = []  # open elements with their landmarks
-    for found in _TOKEN.finditer(page):
-        if found.start() > at:
-            yield inside[-1][1] if inside else "", page[at : found.start()]
-        at = found.end()
-        name = (found[3] or "").lower()
+    root = _Element("", None, "", False)
+    elements, inside = [root], [root]
+    found: list[tuple[_Element, str, str | None]] = []
+    for tag in _TOKEN.finditer(page):
+        if tag.start() > at:
+            inside[-1].words += len(page[at : tag.start()].split())
+            found.append((inside[-1], "", page[at : tag.start()]))
+        at = tag.end()
+        name = (tag[3] or "").lower()
         if not name:
-            yield "skipped", None
             continue
-        mark = ""
-        if found[2]:
-            if any(name == n for n, _ in inside):
-                while inside.pop()[0] != name:
+        element = inside[-1]
+        if tag[2]:
+            if any(name == e.name for e in inside):
+                while (element := inside.pop()).name != name:
                     pass
-        elif name not in EMPTY:
-            around = inside[-1][1] if inside else ""
-            words = _NAMED.findall(found[4]) if found[4] and name not in ("html", "body", "article", "main") else []
-            kinds = (_ASIDES.get(w.lower()) for group in words for w in _PART.findall(" ".join(group)))
-            mark = ASIDE_TAGS.get(name) or next(filter(None, kinds), "")
+            else:
+                element = root
+        else:
+            mark, named = ASIDE_TAGS.get(name, ""), False
             # An article's own heading may stand in a header of its own.
-            if name == "header" and any(n in ("article", "main") for n, _ in inside):
+            if name == "header" and any(e.name in ("article", "main") for e in inside):
                 mark = ""
-            if name not in ("p", "li", "td", "tr", "th", "dd", "dt", "option") or mark:
-                inside.append((name, mark or around))
-        yield f"<{found[2]}{name}{'.' + mark if mark else ''}>", None
+            elif not mark and name not in ("html", "body", "main"):
+                mark = named_landmark(tag[4])
+                named = bool(mark)
+            element = _Element(name, element, mark, named)
+            elements.append(element)
+            if name not in EMPTY and (mark or name not in ("p", "li", "td", "tr", "th", "dd", "dt", "option")):
+                inside.append(element)
+        found.append((element, f"<{tag[2]}{name}", None))
     if at < len(page):
-        yield inside[-1][1] if inside else "", page[at:]
+        inside[-1].words += len(page[at:].split())
+        found.append((inside[-1], "", page[at:]))
+    for element in reversed(elements[1:]):
+        around = element.around
+        around.words += element.words
+        around.article += element.words if element.name == "article" else element.article
+        around.frame |= element.frame
+    for element in elements[1:]:
+        if element.named and (element.frame or element.mark != "comments" and 2 * element.article > root.words):
+            element.mark = ""
+    landmark: dict[int, str] = {id(root): ""}
+    within = {id(root): False}
+    for element in elements[1:]:
+        landmark[id(element)] = element.mark or landmark[id(element.around)]
+        within[id(element)] = not landmark[id(element)] and (within[id(element.around)] or element.around.name in ("article", "main"))
+
+    def tag(element: _Element, kind: str) -> str:
+        about = element.mark if element.mark and "/" not in kind else "within" if within[id(element)] else ""
+        return f"{kind}{'.' + about if about else ''}>"
+
+    return [(landmark[id(e)], text) if text is not None else (tag(e, kind), None) for e, kind, text in found]
 
 
 class Weights:
@@ -102,7 +168,9 @@ class Weights:
 
     def score(self, kind: str, words: int) -> float:
         if kind[:1] == "<":
-            usual = TEXT_TAG if kind.strip("</>") in TEXT_TAGS else TAG
+            name, _, about = kind.strip("</>").partition(".")
+            # Tags inside an article don't speak against it.
+            usual = 0.0 if about == "within" else TEXT_TAG if name in TEXT_TAGS and not about else TAG
             return min(0.0, self.learned.get(kind, usual))
         return words * self.learned.get(f"word {kind}", WORD_ASIDE if kind else WORD)
 
@@ -117,8 +185,7 @@ class Weights:
             if not hits:
                 continue
             for n, (kind, words) in enumerate(found):
-                if kind != "skipped":
-                    counts[hits[0] <= n <= hits[-1]][kind if words is None else f"word {kind}"] += len(words or "?")
+                counts[hits[0] <= n <= hits[-1]][kind if words is None else f"word {kind}"] += len(words or "?")
         totals = {side: sum(c.values()) or 1 for side, c in counts.items()}
         share = {
             kind: [(counts[side][kind] + 0.5) / totals[side] for side in (True, False)]
@@ -133,7 +200,7 @@ def _triples(words: list[str]) -> set[tuple[str, ...]]:
 
 def main_text(page: str | None, weights: Weights) -> str:
     """The text of the page's best region; blocks are joined by one space."""
-    found = [t for t in tokens(page or "") if t[0] != "skipped"]
+    found = tokens(page or "")
     best, total, start, region = 0.0, 0.0, 0, (0, 0)
     for n, (kind, text) in enumerate(found):
         total += weights.score(kind, len(text.split()) if text else 0)
@@ -154,12 +221,12 @@ def main_text(page: str | None, weights: Weights) -> str:
 def fit_extraction(pages: DataFrame, docs: DataFrame, sample: int = SAMPLE_PAGES) -> Weights:
     """Learn from pages whose URL ends in the id of a stored document, which is then their article.
 
-    About ``sample`` such pages are drawn by a hash of their id; without any,
+    About ``sample`` such pages are drawn by a hash of their id, very long ones left out; without any,
     the default scores hold.
     """
     shown = F.regexp_extract("url", r"/(\d{1,18})(?:\.\w+)?/?(?:[?#].*)?$", 1)
     known = (
-        pages.where("html is not null")
+        pages.where(F.length("html") <= SAMPLE_CHARS)
         .select("page_id", "html", shown.try_cast("bigint").alias("doc_id"))
         .where("doc_id is not null")
     )

@@ -83,6 +83,34 @@ def test_page_text():
     assert [extract.main_text(p, extract.Weights()) for p in (None, "", "<p>", "<!-- x")] == [""] * 4
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<div class="site has-sidebar"><nav>Menu</nav><article><p>One two three.</p></article></div>', "One two three."),
+    ('<div class="layout header-fixed"><article><p>One two three.</p></article><div class="sidebar">Links</div></div>', "One two three."),
+    ('<div class="sidebar-left"><h1>One</h1><p>two three.</p><div class="footer-links">Legal</div></div>', "One two three."),
+    ('<article><p>One two.</p><section class="search-engines"><p>Three four.</p></section><p>Five.</p></article>', "One two. Three four. Five."),
+    ("<article><p title=don't>One two.</p><p>It's three.</p></article>", "One two. It's three."),
+    ("<article><svg class='i'/><p>One two.</p><svg><text>no</text></svg><p>Three.</p></article>", "One two. Three."),
+    ('<article><p a="x > y" b>One two.</p></article><section id="comments"><article class="comment"><p>I say a lot more than that.</p></article></section>', "One two."),
+    ("<p>" + "word " * 100_000 + "</p><footer>Legal</footer>", ("word " * 100_000).strip()),
+])
+def test_article_in_ordinary_layouts(page, text):
+    assert extract.main_text(page, extract.Weights()) == text
+
+
+def test_learned_extraction(spark):
+    # Made-up pages whose articles are stored documents; ids and columns that repeat or clash.
+    texts = {k: " ".join(random.Random(k).choices(["plain", "words", "of", "an", "article", "here"], k=40)) for k in range(30)}
+    pages = [(k, f"http://h.org/{k}", f"<div><ul><li>Menu {k}</li></ul><section><p>{t}</p></section><b>Legal</b></div>", "x") for k, t in texts.items()]
+    pages += [pages[0], (99, None, None, "x"), (None, "http://h.org/none", "", "x")]
+    shown = spark.createDataFrame(pages, "page_id long, url string, html string, text string")
+    docs = spark.createDataFrame([*texts.items(), (31, None)], "doc_id long, text string")
+    for known in (shown, shown.where("false")):
+        found = extract.extract_text(shown, extract.fit_extraction(known, docs)).collect()
+        assert len(found) == len(pages) and all(texts.get(r.page_id, "") in r.text for r in found)
+        assert all(r.text == "" for r in found if not r.html)
+    assert extract.extract_text(shown.where("false")).count() == 0
+
+
 def test_url_rules_and_templates(spark):
     bad = [(k, f"http://h.org/junk/{k}", 0) for k in range(60)]
     good = [(100 + k, f"http://h.org/news/{k}", 1) for k in range(60)]
