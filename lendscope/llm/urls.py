@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from lendscope.session import checkpoint_root
 
 #: Levels of the tree; segments below it are never told apart.
-DEPTH = 4
-#: A segment keeps its name if it has this many URLs and this share of its branch.
+DEPTH = 6
+#: A segment keeps its name if it has this many URLs, until its labels have been looked at.
 SEGMENT_URLS = 20
-SEGMENT_SHARE = 0.005
 #: Branches merge unless their purity differs by more standard errors than this.
 DIFFERENCE = 2.0
 #: Labelled pages of average purity that each template is given on top of its own.
@@ -66,14 +65,7 @@ def path_templates(urls: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("_n"))
             .checkpoint()
         )
-        totals = branches.groupBy("host", "template").agg(F.sum("_n").alias("_all"))
-        named = (
-            branches.where(F.col("_n") >= SEGMENT_URLS)
-            .join(totals, ["host", "template"])
-            .where(F.col("_n") >= SEGMENT_SHARE * F.col("_all"))
-            .select("host", "template", "_part", F.lit(True).alias("_named"))
-            .checkpoint()
-        )
+        named = branches.where(F.col("_n") >= SEGMENT_URLS).select("host", "template", "_part", F.lit(True).alias("_named"))
         part = F.when(F.col("_named"), F.col("_part")).when(F.col("_part").isNotNull(), F.lit("*"))
         rows = rows.join(named, ["host", "template", "_part"], "left").withColumn(
             "template", F.concat("template", F.coalesce(F.concat(F.lit("/"), part), F.lit("")))
@@ -119,13 +111,15 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], good: str | C
     judged together as one template. Repeated rows stay.
     """
     checkpoint_root(pages.sparkSession)
-    urls = pages.withColumns({"host": host_of("url"), "path": path_of("url"), "good": F.col(good) if isinstance(good, str) else good})
+    urls = pages.withColumns({"host": host_of("url"), "path": path_of("url"), "_good": F.col(good) if isinstance(good, str) else good})
     rows = path_templates(urls)
-    known = template_purity(rows.select("host", "template", "good"))
+    known = template_purity(rows.select("host", "template", F.col("_good").alias("good"))).select(
+        "host", "template", F.col("merged").alias("_merged"), F.col("purity").alias("_purity")
+    )
     rule, verdict = matching_rule(rules)
-    method = F.when(F.col("purity") < LEAST_PURITY, F.lit("block")).otherwise(F.lit("allow"))
+    method = F.when(F.col("_purity") < LEAST_PURITY, F.lit("block")).otherwise(F.lit("allow"))
     return (
         rows.join(known, ["host", "template"])
-        .withColumns({"rule": rule, "verdict": F.coalesce(verdict, method), "template": F.col("merged")})
-        .drop("merged", "good")
+        .withColumns({"rule": rule, "verdict": F.coalesce(verdict, method), "template": F.col("_merged"), "purity": F.col("_purity")})
+        .drop("_merged", "_purity", "_good")
     )

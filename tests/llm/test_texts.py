@@ -124,6 +124,16 @@ def test_url_rules_and_templates(spark):
     assert got[302] == ("a.net", "/ES/", "net/", "allow") and got[303] == ("a.net", "/es/1", "net/es/", "block")
 
 
+def test_small_bad_section_of_a_large_host(spark):
+    # Made-up URLs: 60 bad ones among 20,000, and input columns that are called like results.
+    rows = [(k, f"http://h.org/{'junk' if k < 60 else 'news'}/{k}", int(k >= 60), "x", "y") for k in range(20_000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, good int, merged string, purity string")
+    found = urls.judge_urls(pages, [], F.col("good") == 1)
+    assert {"good", "merged"} <= set(found.columns)
+    assert {r.page_id for r in found.where("verdict = 'block'").collect()} == set(range(60))
+    assert urls.judge_urls(pages.where("false"), [], F.col("good") == 1).count() == 0
+
+
 def test_hilbert_neighbours_touch(spark):
     cells = spark.range(4096).select(F.array(*[F.shiftright("id", 3 * k).bitwiseAND(F.lit(7)).cast("int") for k in range(4)]).alias("c"))
     rows = sorted((r.place, r.c) for r in cells.select("c", sharding.hilbert_index(F.col("c"), bits=3).alias("place")).collect())
