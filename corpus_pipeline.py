@@ -17,8 +17,14 @@ from lendscope.sinks.tables import write_table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without text in any language; fills in languages that are missing."""
-    found = langid.identify_languages(docs, langid.fit_languages(docs)).where(F.col("lang_pred") != langid.UNKNOWN)
+    """Drops documents without text in any language; fills in languages that are missing.
+
+    Without any language to learn from, all documents with letters stay.
+    """
+    model = langid.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = langid.identify_languages(docs, model).where(F.col("lang_pred") != langid.UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
