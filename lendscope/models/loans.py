@@ -3,18 +3,18 @@
 Each country, partner and activity has an effect of its own. A ridge penalty
 holds the effects near zero, so that a partner with three loans says little
 and one with thousands says what its loans show. The penalty stands for a
-spread of the effects, chosen among ``SPREADS`` by cross-validation.
+spread of the effects, the one of ``SPREADS`` that does best on a part of the
+training loans.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Model, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, Evaluator, RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,10 +63,10 @@ def _fit(
 ) -> PipelineModel:
     """``regression`` fitted to ``label`` of the rows that aren't held out.
 
-    Values of ``groups`` not seen in training share one effect. The loans that
-    are left have ``HELD_OUT - 1`` remainders, which are the folds of the cross-validation.
+    Values of ``groups`` not seen in training share one effect. To choose the
+    penalty, one remainder of the ids is left out and checked; the model is then fitted to all.
     """
-    train = rows.where(~held_out()).withColumn("fold", (F.pmod("id", F.lit(HELD_OUT)) - 1).cast("int"))
+    train = rows.where(~held_out())
     indexes, effects = [f"{g}_index" for g in groups], [f"{g}_effect" for g in groups]
     inputs = Pipeline(
         stages=[
@@ -75,18 +75,20 @@ def _fit(
             VectorAssembler(inputCols=[*NUMBERS, *effects], outputCol="features"),
         ]
     ).fit(train)
+    ready = inputs.transform(train).select("id", "features", "label")
+    checked = F.pmod("id", F.lit(HELD_OUT)) == 1
+    regression.setStandardization(False)
+
+    def fit(points: DataFrame, penalty: float) -> Model:
+        return regression.fit(points, {regression.regParam: penalty})
+
     count = max(train.count(), 1)
-    penalties = [1 / (count * spread**2) for spread in SPREADS]
-    search = CrossValidator(
-        estimator=regression.setStandardization(False),
-        estimatorParamMaps=ParamGridBuilder().addGrid(regression.regParam, penalties).build(),
-        evaluator=evaluator,
-        numFolds=HELD_OUT - 1,
-        foldCol="fold",
-        parallelism=len(SPREADS),
+    best = max if evaluator.isLargerBetter() else min
+    penalty = best(
+        (1 / (count * spread**2) for spread in SPREADS),
+        key=lambda p: evaluator.evaluate(fit(ready.where(~checked), p).transform(ready.where(checked))),
     )
-    best = search.fit(inputs.transform(train).select("features", "label", "fold")).bestModel
-    return PipelineModel([*inputs.stages, best])
+    return PipelineModel([*inputs.stages, fit(ready, penalty)])
 
 
 def outcomes(loans: DataFrame, partners: DataFrame) -> DataFrame:
@@ -98,7 +100,7 @@ def outcomes(loans: DataFrame, partners: DataFrame) -> DataFrame:
 
 def fit_outcome(rows: DataFrame) -> PipelineModel:
     """Logistic regression of ``label`` over the rows of ``outcomes`` that aren't held out."""
-    return _fit(rows, [*LOAN_GROUPS, "partner_status"], LogisticRegression(tol=1e-4), BinaryClassificationEvaluator())
+    return _fit(rows, [*LOAN_GROUPS, "partner_status"], LogisticRegression(maxIter=25, tol=1e-4), BinaryClassificationEvaluator())
 
 
 def expiry_score(model: PipelineModel, rows: DataFrame, *columns: str) -> DataFrame:
