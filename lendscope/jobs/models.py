@@ -23,14 +23,23 @@ def _saved(spark: SparkSession, fitted: PipelineModel, path: str | None, purpose
 def funding_outcome_model(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Train and save (at ``model``) a model of which loans expire; scores of held-out loans."""
     rows = loan_models.outcomes(read_table(spark, data_dir, "loans"), read_table(spark, data_dir, "partners"))
-    fitted = _saved(spark, loan_models.fit_outcome(rows), model, "outcome-model")
+    fitted = _saved(spark, loan_models.fit_outcome(rows.where(~loan_models.held_out())), model, "outcome-model")
     return loan_models.expiry_score(fitted, rows.where(loan_models.held_out()), "id", "label")
 
 
 def expiry_risk_scores(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
-    """Chance to expire of loans now raising money, riskiest first, by the model saved at ``model`` or a new one."""
+    """Chance to expire of loans now raising money, riskiest first, by the model saved at ``model`` or a new one.
+
+    A new model learns from the loans that aren't held out. If all are, it
+    learns from them: none of the loans to score has an outcome yet.
+    """
     loans, partners = read_table(spark, data_dir, "loans"), read_table(spark, data_dir, "partners")
-    fitted = PipelineModel.load(model) if model else loan_models.fit_outcome(loan_models.outcomes(loans, partners))
+    if model:
+        fitted = PipelineModel.load(model)
+    else:
+        known = loan_models.outcomes(loans, partners)
+        train = known.where(~loan_models.held_out())
+        fitted = loan_models.fit_outcome(known if train.isEmpty() else train)
     raising = loan_models.posted_features(loans.where("status = 'fundraising'"), "partner_id", "country", "loan_amount")
     rows = loan_models.with_partner_status(raising, partners)
     return loan_models.expiry_score(fitted, rows, "id", "partner_id", "country", "loan_amount").orderBy(F.desc("score"), "id")
@@ -39,7 +48,7 @@ def expiry_risk_scores(spark: SparkSession, data_dir: str, model: str | None = N
 def time_to_fund_model(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Train and save (at ``model``) a model of the days a loan takes to fund; predictions for held-out loans."""
     rows = loan_models.funding_times(read_table(spark, data_dir, "loans"))
-    fitted = _saved(spark, loan_models.fit_funding_time(rows), model, "funding-time-model")
+    fitted = _saved(spark, loan_models.fit_funding_time(rows.where(~loan_models.held_out())), model, "funding-time-model")
     return fitted.transform(rows.where(loan_models.held_out())).select("id", "days", "predicted_days")
 
 

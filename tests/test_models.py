@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lendscope.jobs import models
 from lendscope.models import forecast, recommend, segments
+from lendscope.models import loans as loan_models
 from lendscope.schemas import LOANS
 from lendscope.sources.tables import read_table
 
@@ -133,3 +134,20 @@ def test_forecast_of_a_steady_partner(spark):
     # The loan of partner 2 moves the season a little.
     assert all(amount == pytest.approx(100 if p == 1 else 0, abs=2) for (p, _), amount in found.items())
     assert forecast.partner_volume_forecast(months.limit(0)).count() == 0
+
+
+@pytest.fixture(scope="module")
+def all_held_out(spark, sf001, tmp_path_factory):
+    """A quarter of the stored loans with ids made up for the test: all of them are held out."""
+    out = tmp_path_factory.mktemp("steps")
+    loans = read_table(spark, sf001, "loans").where("id % 4 = 0").withColumn("id", F.col("id") * 5)
+    loans.write.parquet(str(out / "loans.parquet"))
+    read_table(spark, sf001, "partners").write.parquet(str(out / "partners.parquet"))
+    return str(out)
+
+
+def test_open_loans_are_scored_by_held_out_ones_if_there_are_no_others(spark, all_held_out):
+    risks = models.expiry_risk_scores(spark, all_held_out).toPandas()
+    assert len(risks) == read_table(spark, all_held_out, "loans").where("status = 'fundraising'").count()
+    assert risks.score.between(0, 1).all()
+    assert risks.groupby("loan_amount").score.nunique().max() > 1  # learned from more than amounts
