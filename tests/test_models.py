@@ -146,8 +146,30 @@ def all_held_out(spark, sf001, tmp_path_factory):
     return str(out)
 
 
+def test_outcomes_without_training_loans_go_by_the_amount(spark, all_held_out):
+    found = models.funding_outcome_model(spark, all_held_out).toPandas()
+    loans = read_table(spark, all_held_out, "loans").where(F.col("status").isin(*loan_models.RAISED, loan_models.EXPIRED))
+    known = loans.select("id", "loan_amount").toPandas().set_index("id")
+    assert sorted(found.id) == sorted(known.index) and found.score.between(0, 1).all()
+    amounts = known.loan_amount.loc[found.id]
+    assert area_under_curve(found.label, found.score) == pytest.approx(area_under_curve(found.label, amounts))
+
+
 def test_open_loans_are_scored_by_held_out_ones_if_there_are_no_others(spark, all_held_out):
     risks = models.expiry_risk_scores(spark, all_held_out).toPandas()
     assert len(risks) == read_table(spark, all_held_out, "loans").where("status = 'fundraising'").count()
     assert risks.score.between(0, 1).all()
     assert risks.groupby("loan_amount").score.nunique().max() > 1  # learned from more than amounts
+
+
+def test_models_of_one_or_two_loans(spark):
+    # Made-up loans: one that was funded after four days, and one that expired.
+    day = dt.datetime(2015, 1, 1)
+    rows = [(k, None, day, 500, day + dt.timedelta(days=4), 1, 500, "A", s, 1, "{}") for k, s in ((1, "funded"), (2, "expired"))]
+    loans = spark.createDataFrame(rows, LOANS)
+    known = loan_models.outcomes(loans, spark.createDataFrame([(1, "active")], "id long, status string"))
+    for train in (known.where("id = 1"), known):
+        scores = loan_models.expiry_score(loan_models.fit_outcome(train), known, "id").collect()
+        assert len(scores) == 2 and all(0 <= r.score <= 1 for r in scores)
+    times = loan_models.funding_times(loans)
+    assert loan_models.fit_funding_time(times).transform(times).first().predicted_days == pytest.approx(4)
