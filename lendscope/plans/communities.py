@@ -11,6 +11,11 @@ is also handed to the loan that named the old one, so whole groups merge at
 once and long chains settle in a logarithmic number of rounds, whatever the
 order of ids. Rounds repeat until no label changes.
 
+Before the rounds the graph is contracted once. Each lender is merged with all
+others whose smallest loan is the same, and each loan with the smallest loan
+that one of its lenders has. So only the first steps handle every link; the
+rounds go over what is left, as pairs of numbers.
+
 Skew: a lender holding a large share of all links appears only as a group
 key of ``min`` aggregates, which combine map-side, and as the key of a join
 whose other side has one row per lender; adaptive execution splits the
@@ -79,13 +84,16 @@ def loan_components(links: DataFrame) -> DataFrame:
 def lender_components(links: DataFrame) -> DataFrame:
     """One row per lender: its component and the component's distinct
     lenders and loans."""
-    edges = links.select("loan_id", "lender_id").distinct()
-    loans = loan_components(edges)
-    lenders = _lender_labels(edges, loans).withColumnRenamed("label", "component")
+    edges = links.select("loan_id", "lender_id")
+    lenders = edges.groupBy("lender_id").agg(F.min("loan_id").alias("hub")).checkpoint()
+    hubs = edges.join(lenders, "lender_id").select("loan_id", "hub").distinct()
+    loans = hubs.groupBy("loan_id").agg(F.min("hub").alias("first")).checkpoint()
+    rest = hubs.join(loans, "loan_id").select(F.col("first").alias("loan_id"), F.col("hub").alias("lender_id"))
+    found = loan_components(rest).select(F.col("loan_id").alias("first"), F.col("label").alias("component"))
+    loans = loans.join(found, "first").select("loan_id", "component")
+    lenders = lenders.join(loans, F.col("hub") == F.col("loan_id")).select("lender_id", "component")
     lender_counts = lenders.groupBy("component").agg(F.count(F.lit(1)).alias("component_lenders"))
-    loan_counts = loans.groupBy(F.col("label").alias("component")).agg(
-        F.count(F.lit(1)).alias("component_loans")
-    )
+    loan_counts = loans.groupBy("component").agg(F.count(F.lit(1)).alias("component_loans"))
     return (
         lenders.join(lender_counts, "component")
         .join(loan_counts, "component")
