@@ -17,6 +17,8 @@ from lendscope.functions.dates import FUNDED
 from lendscope.operators.keys import join_on_keys
 from lendscope.operators.lending import dated_links, funded_loans
 from lendscope.operators.shares import share
+from lendscope.session import new_work_dir
+from lendscope.sinks.tables import write_table
 
 
 def lender_first_loans(loans: DataFrame, links: DataFrame, status: str = FUNDED) -> DataFrame:
@@ -317,59 +319,72 @@ def lender_two_hop_reach(links: DataFrame) -> DataFrame:
     )
 
 
-def _most_popular_loans(edges: DataFrame, top: int) -> DataFrame:
-    """``(lender_id, loan_id)``: each lender's ``top`` most popular loans
-    (by lenders per loan, ties to the higher loan id).
-
-    The filter on the row number lets Spark keep only each task's leaders
-    before the shuffle, so a lender with a large share of all links never has
-    them ranked in one task.
-    """
-    order = Window.partitionBy("lender_id").orderBy(F.desc("pop"), F.desc("loan_id"))
-    return edges.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= top).select("lender_id", "loan_id")
+#: Lenders with more loans are compared with all others on their loans, not by combinations of loans.
+MANY_LOANS = 100
 
 
 def co_lending_pairs(links: DataFrame, min_shared: int = 5) -> DataFrame:
     """Unordered lender pairs (``lender_a < lender_b``) sharing at least
-    ``min_shared`` distinct loans. Only lenders with at least ``min_shared``
-    loans take part.
+    ``min_shared`` distinct loans, two or more.
+
+    Most lenders who meet do so on one loan only, so pairs are not made from
+    single loans but from combinations of two, which few lenders have in common.
 
     Order all loans by popularity. When two lenders share ``min_shared`` loans,
-    the least popular of those has ``min_shared - 1`` more popular ones above it
-    in both lenders' lists, so it lies outside each lender's ``min_shared - 1``
-    most popular loans. Candidate pairs come only from these remaining links: a
-    loan on which a third of all lenders meet makes no pairs. Candidates are
-    checked exactly, the smaller lender's links against the larger lender's.
+    the two least popular of those have ``min_shared - 2`` more popular ones
+    above them in both lenders' lists. So each lender's ``min_shared - 2`` most
+    popular loans are left out of the combinations. Candidates are checked
+    exactly, on both lenders' whole lists.
+
+    A lender with more than ``MANY_LOANS`` loans has too many combinations. Its
+    shared loans are counted per other lender, in sums that combine before the
+    shuffle; no list of its loans is ever gathered.
     """
-    edges = links.select("loan_id", "lender_id").where(
-        F.col("loan_id").isNotNull() & F.col("lender_id").isNotNull()
-    ).distinct()
+    if min_shared < 2:
+        raise ValueError("min_shared must be at least 2")
+    spark = links.sparkSession
+    edges = links.select("loan_id", "lender_id").where("loan_id IS NOT NULL AND lender_id IS NOT NULL").distinct()
     sizes = edges.groupBy("lender_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_shared)
-    popularity = edges.groupBy("loan_id").agg(F.count(F.lit(1)).alias("pop"))
-    eligible = edges.join(sizes.select("lender_id"), "lender_id", "left_semi").join(popularity, "loan_id")
-    prefix = eligible.join(
-        _most_popular_loans(eligible, min_shared - 1), ["lender_id", "loan_id"], "left_anti"
-    ).select("loan_id", "lender_id")
-    a, b = prefix.alias("a"), prefix.alias("b")
+    many = write_table(sizes.where(F.col("n") > MANY_LOANS).select("lender_id"), new_work_dir(spark, "frequent-lenders"))
+    popularity = edges.groupBy("loan_id").agg(F.count(F.lit(1)).alias("pop")).where("pop > 1")
+    lists = (
+        edges.join(many, "lender_id", "left_anti")
+        .join(popularity, "loan_id")
+        .groupBy("lender_id")
+        .agg(F.sort_array(F.collect_list(F.struct("pop", "loan_id"))).getField("loan_id").alias("loans"))
+        .where(F.size("loans") >= min_shared)
+        .withColumn("n", F.monotonically_increasing_id())
+    )
+    lists = write_table(lists, new_work_dir(spark, "lender-loans"))
+    rare = F.slice("loans", F.lit(1), F.size("loans") - (min_shared - 2))
+    combined = (
+        lists.select("n", rare.alias("loans"))
+        .select("n", "loans", F.posexplode("loans").alias("at", "one"))
+        .select("n", "one", F.explode(F.slice("loans", F.col("at") + 2, F.size("loans"))).alias("two"))
+        .select("n", F.xxhash64("one", "two").alias("both"))
+    )
+    # Combinations take far more room than the lists, whose size Spark would go by to broadcast them.
+    a, b = combined.alias("a"), combined.hint("merge").alias("b")
     candidates = (
-        a.join(b, (F.col("a.loan_id") == F.col("b.loan_id")) & (F.col("a.lender_id") < F.col("b.lender_id")))
-        .select(F.col("a.lender_id").alias("lender_a"), F.col("b.lender_id").alias("lender_b"))
+        a.join(b, (F.col("a.both") == F.col("b.both")) & (F.col("a.n") < F.col("b.n")))
+        .select(F.col("a.n").alias("n_a"), F.col("b.n").alias("n_b"))
         .distinct()
-        .join(sizes.select(F.col("lender_id").alias("lender_a"), F.col("n").alias("n_a")), "lender_a")
-        .join(sizes.select(F.col("lender_id").alias("lender_b"), F.col("n").alias("n_b")), "lender_b")
     )
-    a_smaller = F.col("n_a") <= F.col("n_b")
-    oriented = candidates.select(
-        "lender_a",
-        "lender_b",
-        F.when(a_smaller, F.col("lender_a")).otherwise(F.col("lender_b")).alias("small"),
-        F.when(a_smaller, F.col("lender_b")).otherwise(F.col("lender_a")).alias("large"),
+    few = (
+        candidates.join(lists.toDF("one", "loans_one", "n_a"), "n_a")
+        .join(lists.toDF("other", "loans_other", "n_b"), "n_b")
+        .select("one", "other", F.size(F.array_intersect("loans_one", "loans_other")).cast("long").alias("shared"))
     )
-    links_of = eligible.select("loan_id", "lender_id")
-    return (
-        oriented.join(links_of.withColumnRenamed("lender_id", "small"), "small")
-        .join(links_of.withColumnRenamed("lender_id", "large"), ["large", "loan_id"], "left_semi")
-        .groupBy("lender_a", "lender_b")
+    frequent = edges.join(many, "lender_id", "left_semi").withColumnRenamed("lender_id", "one")
+    others = edges.join(many.select("lender_id", F.lit(True).alias("frequent")), "lender_id", "left")
+    met = (
+        frequent.join(others.withColumnRenamed("lender_id", "other"), "loan_id")
+        .where((F.col("one") < F.col("other")) | (F.col("frequent").isNull()))
+        .groupBy("one", "other")
         .agg(F.count(F.lit(1)).alias("shared"))
+    )
+    return (
+        few.unionByName(met)
         .where(F.col("shared") >= min_shared)
-    )
\ No newline at end of file
+        .select(F.least("one", "other").alias("lender_a"), F.greatest("one", "other").alias("lender_b"), "shared")
+    )

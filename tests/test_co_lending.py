@@ -1,6 +1,9 @@
 """Co-lending pairs with a very popular loan, against counting every pair."""
 
 import itertools
+import random
+
+import pytest
 
 from lendscope.plans import lenders
 
@@ -35,3 +38,14 @@ def test_hot_loan_and_exact_threshold(spark):
     got = {(r["lender_a"], r["lender_b"]): r["shared"] for r in lenders.co_lending_pairs(links).collect()}
     assert got == want
     assert ("l000", "l001") in got and ("l040", "l041") not in got
+
+
+@pytest.mark.parametrize("min_shared", [2, 5])
+def test_frequent_lenders_and_everybody_they_meet(spark, min_shared):
+    # Made-up links: two lenders with more loans than are combined, and 80 with a few of the same loans.
+    draw = random.Random(3)
+    rows = [(loan, h) for h in ("m1", "m2") for loan in draw.sample(range(300), lenders.MANY_LOANS + 50)]
+    rows += [(loan, f"{'az'[i % 2]}{i}") for i in range(80) for loan in draw.sample(range(40 + 260 * (i % 3 == 0)), 1 + i % 12)]
+    links = spark.createDataFrame(rows, "loan_id bigint, lender_id string")
+    got = {(r["lender_a"], r["lender_b"]): r["shared"] for r in lenders.co_lending_pairs(links, min_shared).collect()}
+    assert got == brute_pairs(rows, min_shared)
