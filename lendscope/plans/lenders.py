@@ -292,30 +292,23 @@ def lender_partner_affinity(loans: DataFrame, links: DataFrame) -> DataFrame:
 def lender_two_hop_reach(links: DataFrame) -> DataFrame:
     """Per lender: distinct loans and distinct other lenders on those loans.
 
-    Most lenders have one loan: all others on it are their co-lenders, and they
-    count once for everybody there. Pairs are made only between lenders with
-    two or more loans, where the same two may meet again.
+    All others on each loan are counted without making pairs. Who shares
+    several loans with a lender is then counted too often; only these pairs
+    are looked for, and taken off.
     """
     edges = links.select("loan_id", "lender_id").distinct()
-    loans_per = edges.groupBy("lender_id").agg(F.count(F.lit(1)).alias("loans"))
-    sized = edges.join(loans_per, "lender_id")
-    on_loan = sized.groupBy("loan_id").agg(
-        F.count(F.lit(1)).alias("present"), F.count_if(F.col("loans") == 1).alias("once")
+    present = edges.groupBy("loan_id").agg((F.count(F.lit(1)) - 1).alias("others"))
+    counted = edges.join(present, "loan_id").groupBy("lender_id").agg(
+        F.count(F.lit(1)).alias("loans"), F.sum("others").alias("met")
     )
-    counted = sized.join(on_loan, "loan_id").groupBy("lender_id", "loans").agg(
-        F.sum(F.when(F.col("loans") == 1, F.col("present") - 1).otherwise(F.col("once"))).alias("direct")
-    )
-    often = sized.where(F.col("loans") > 1).select("loan_id", "lender_id")
-    met = (
-        often.join(often.withColumnRenamed("lender_id", "other"), "loan_id")
-        .where(F.col("lender_id") != F.col("other"))
-        .select("lender_id", "other")
-        .distinct()
+    again = (
+        co_lending_pairs(links, 2)
+        .select(F.explode(F.array("lender_a", "lender_b")).alias("lender_id"), (F.col("shared") - 1).alias("again"))
         .groupBy("lender_id")
-        .agg(F.count(F.lit(1)).alias("met"))
+        .agg(F.sum("again").alias("again"))
     )
-    return counted.join(met, "lender_id", "left").select(
-        "lender_id", "loans", (F.col("direct") + F.coalesce("met", F.lit(0))).alias("co_lenders")
+    return counted.join(again, "lender_id", "left").select(
+        "lender_id", "loans", (F.col("met") - F.coalesce("again", F.lit(0))).alias("co_lenders")
     )
 
 

@@ -49,3 +49,7 @@ def test_frequent_lenders_and_everybody_they_meet(spark, min_shared):
     links = spark.createDataFrame(rows, "loan_id bigint, lender_id string")
     got = {(r["lender_a"], r["lender_b"]): r["shared"] for r in lenders.co_lending_pairs(links, min_shared).collect()}
     assert got == brute_pairs(rows, min_shared)
+    if min_shared == 2:
+        met = brute_pairs(rows, 1)
+        want = {h: (sum(x == h for _, x in set(rows)), sum(h in pair for pair in met)) for _, h in rows}
+        assert {r["lender_id"]: tuple(r)[1:] for r in lenders.lender_two_hop_reach(links).collect()} == want
